@@ -1,0 +1,52 @@
+"""Reference SQL (DuckDB dialect, over the input tables as views) for queries plain SQL can state.
+
+Tests compare each query with its statement here. Only queries whose result does not hinge on
+JSON duplicate-key positions are stated; the others are tested against brute-force Python.
+"""
+
+from __future__ import annotations
+
+FETCH_STATUS_BY_DAY = """
+SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, http_status,
+       COUNT(*) AS fetches, COUNT(DISTINCT playlist_id) AS playlists
+FROM (SELECT DISTINCT playlist_id, page, fetched_at, http_status FROM playlist_pages)
+GROUP BY 1, 2
+"""
+
+DUPLICATE_FETCH_REPORT = """
+SELECT playlist_id, page, fetched_at, MIN(http_status) AS http_status, COUNT(*) AS copies
+FROM playlist_pages GROUP BY playlist_id, page, fetched_at HAVING COUNT(*) >= 2
+"""
+
+FOREST_FEATURE_USAGE = """
+SELECT model_id, feature, COUNT(*) AS splits, COUNT(DISTINCT tree_id) AS trees,
+       MIN(threshold) AS min_threshold, MAX(threshold) AS max_threshold
+FROM genre_forest WHERE feature IS NOT NULL GROUP BY model_id, feature
+"""
+
+LABEL_DISAGREEMENT_REPORT = """
+WITH d AS (SELECT DISTINCT track_id, genre, labeled_by, labeled_at FROM genre_labels),
+n AS (SELECT track_id, lower(trim(genre, ' ' || chr(9) || chr(10) || chr(13))) AS g FROM d),
+v AS (SELECT * FROM n WHERE g IN ('blues','classical','country','edm','hip hop','jazz','metal','pop','r&b','rock'))
+SELECT track_id, list_sort(list_distinct(list(g))) AS genres, COUNT(*) AS labels
+FROM v GROUP BY track_id HAVING COUNT(DISTINCT g) >= 2
+"""
+
+CURRENT_GENRE_LABELS = """
+WITH latest AS (
+  SELECT *, lower(trim(genre, ' ' || chr(9) || chr(10) || chr(13))) AS g
+  FROM genre_labels QUALIFY labeled_at = MAX(labeled_at) OVER (PARTITION BY track_id)),
+idx AS (SELECT track_id, labeled_at, g,
+  list_position(['blues','classical','country','edm','hip hop','jazz','metal','pop','r&b','rock'], g) - 1 AS gi FROM latest)
+SELECT track_id, MIN(g) AS genre, CAST(MIN(gi) AS INTEGER) AS genre_index, labeled_at
+FROM idx GROUP BY track_id, labeled_at
+HAVING COUNT(*) FILTER (WHERE gi IS NULL) = 0 AND MIN(gi) = MAX(gi)
+"""
+
+ORACLES = {
+    "fetch_status_by_day": FETCH_STATUS_BY_DAY,
+    "duplicate_fetch_report": DUPLICATE_FETCH_REPORT,
+    "forest_feature_usage": FOREST_FEATURE_USAGE,
+    "label_disagreement_report": LABEL_DISAGREEMENT_REPORT,
+    "current_genre_labels": CURRENT_GENRE_LABELS,
+}
