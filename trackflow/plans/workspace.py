@@ -65,6 +65,10 @@ class Workspace:
     def backfill(self) -> str:
         return f"{self.base}/final/genres_by_date"
 
+    @property
+    def catalogue_by_date(self) -> str:
+        return f"{self.base}/catalog/by_date"
+
     @property
     def backfill_log(self) -> str:
         return f"{self.base}/final/_backfill_log"
