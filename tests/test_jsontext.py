@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from trackflow.functions.jsontext import last_occurrence, object_members, root_problem
+from trackflow.functions.jsontext import object_members, root_problem, with_resolved_members
 
 from tests.replay import root_problem as py_root_problem
 
@@ -20,7 +20,7 @@ def test_members_keep_repeats_in_order_and_last_occurrence_resolves(spark):
     df = spark.createDataFrame([('{"a":"x","b":null,"a":"y","c":{"id":1}}',)], "body string")
     m = df.select(object_members(F.col("body")).alias("m")).collect()[0]["m"]
     assert [(x["pos"], x["key"], x["value"]) for x in m] == [(0, "a", "x"), (1, "b", None), (2, "a", "y"), (3, "c", '{"id":1}')]
-    last = df.select(last_occurrence(object_members(F.col("body"))).alias("m")).collect()[0]["m"]
+    last = with_resolved_members(df, "body", "m").collect()[0]["m"]
     assert {x["key"]: x["value"] for x in last} == {"a": "y", "b": None, "c": '{"id":1}'}
 
 

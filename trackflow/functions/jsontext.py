@@ -7,7 +7,7 @@ strict options makes any of those fail, so one parse both validates the document
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT = {
@@ -53,15 +53,32 @@ def object_members(text: Column) -> Column:
     )
 
 
-def last_occurrence(members: Column) -> Column:
-    """Keep, for each key, only its last member, as a dict load would; result is ordered by key."""
-    ordered = F.array_sort(
+def sorted_by_key(members: Column) -> Column:
+    """Members ordered by (key, pos); the input of :func:`last_occurrence`."""
+    return F.array_sort(
         F.transform(members, lambda m: F.struct(m["key"].alias("key"), m["pos"].alias("pos"), m["value"].alias("value")))
     )
-    return F.filter(
-        ordered,
-        lambda m, i: F.coalesce(F.try_element_at(ordered, i + 2)["key"] != m["key"], F.lit(True)),
-    )
+
+
+def last_occurrence(ordered: Column) -> Column:
+    """Keep, for each key, only its last member, as a dict load would.
+
+    ``ordered`` holds :func:`sorted_by_key` output. Each member is paired with the key of the
+    member after it and kept when that key differs; no lambda refers back to the array, so the
+    work stays linear in the number of members wherever the optimizer moves the expression.
+    """
+    next_keys = F.concat(F.slice(F.transform(ordered, lambda m: m["key"]), 2, F.size(ordered)),
+                         F.array(F.lit(None).cast("string")))
+    paired = F.zip_with(ordered, next_keys, lambda m, nk: F.when(F.coalesce(nk != m["key"], F.lit(True)), m))
+    return F.filter(paired, lambda m: m.isNotNull())
+
+
+def with_resolved_members(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the members of JSON object ``text`` with repeated keys resolved to their last
+    occurrence (null when ``text`` is not an object)."""
+    tmp = f"__{out}_sorted"
+    return (df.withColumn(tmp, sorted_by_key(object_members(F.col(text))))
+              .withColumn(out, last_occurrence(F.col(tmp))).drop(tmp))
 
 
 def has_member(text: Column, name: str) -> Column:

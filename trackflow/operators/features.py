@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.functions.jsontext import has_member, last_occurrence, object_members, root_problem
+from trackflow.functions.jsontext import has_member, object_members, root_problem, with_resolved_members
 from trackflow.functions.vocab import FEATURE_TYPES, FEATURES
 
 PAYLOAD_SCHEMA = ", ".join([f"`{n}` {t}" for n, t in FEATURE_TYPES] + ["`id` string"])
@@ -43,11 +43,12 @@ def doc_entries(docs: DataFrame, resolve: bool = False) -> DataFrame:
     With ``resolve`` a key repeated in one document keeps only its last occurrence.
     Non-object bodies give no rows.
     """
-    members = object_members(F.col("body"))
-    if resolve:
-        members = last_occurrence(members)
     keep = [c for c in ("path", "ds", "run_id", "written_at") if c in docs.columns]
-    return (docs.select(*keep, F.explode(members).alias("m"))
+    if resolve:
+        docs = with_resolved_members(docs.select(*keep, "body"), "body", "members")
+    else:
+        docs = docs.select(*keep, object_members(F.col("body")).alias("members"))
+    return (docs.select(*keep, F.explode("members").alias("m"))
                 .select(*keep, F.col("m.pos").alias("pos"), F.col("m.key").alias("track_id"),
                         F.col("m.value").alias("payload")))
 

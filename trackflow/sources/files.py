@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions.jsontext import object_members
 
 DEFAULT_SHARD_ROWS = 50_000
 
@@ -77,10 +76,10 @@ def read_text_docs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_keyed_json(spark: SparkSession, path: str, key: str = "id", value: str = "title") -> DataFrame:
     """Read keyed JSON objects back as (key, value) rows; a key repeated in one object keeps its last value."""
-    from trackflow.functions.jsontext import last_occurrence
+    from trackflow.functions.jsontext import with_resolved_members
 
-    docs = read_text_docs(spark, path)
-    return (docs.select(F.explode(last_occurrence(object_members(F.col("body")))).alias("m"))
+    docs = with_resolved_members(read_text_docs(spark, path), "body", "members")
+    return (docs.select(F.explode("members").alias("m"))
                 .select(F.col("m.key").alias(key), F.col("m.value").alias(value)))
 
 
