@@ -113,13 +113,28 @@ def merge_into_catalogue(stored: DataFrame, writes: DataFrame) -> DataFrame:
                      F.when(F.col("w.src") == 1, "crawl").otherwise("stored").alias("origin")))
 
 
-def title_changes(writes: DataFrame) -> DataFrame:
-    """Writes whose title differs (null-safely) from the previous write of the same track."""
-    w = Window.partitionBy("track_id").orderBy(*CRAWL_ORDER)
-    prev = writes.withColumn("old_title", F.lag("title").over(w)).withColumn("n", F.row_number().over(w))
-    return (prev.where((F.col("n") > 1) & ~F.col("old_title").eqNullSafe(F.col("title")))
-                .select("track_id", "playlist_id", "page", "fetched_at", "item_pos", "old_title",
-                        F.col("title").alias("new_title")))
+def title_changes(writes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Writes whose title differs (null-safely) from the previous write of the same track.
+
+    A track listed everywhere has a huge share of all writes, so its history is not sorted in one
+    task: writes are windowed per (track, time bucket), and the first write of each bucket is
+    compared with the last write of the track's previous bucket, found from one summary row per
+    (track, bucket).
+    """
+    bucket = F.floor(F.unix_micros(F.col("fetched_at")) / (bucket_seconds * 1_000_000))
+    w = writes.withColumn("bucket", bucket)
+    in_bucket = Window.partitionBy("track_id", "bucket").orderBy(*CRAWL_ORDER)
+    w = w.withColumn("old_title", F.lag("title").over(in_bucket)).withColumn("n", F.row_number().over(in_bucket))
+    last = (w.groupBy("track_id", "bucket").agg(F.max_by("title", crawl_order()).alias("last_title")))
+    by_bucket = Window.partitionBy("track_id").orderBy("bucket")
+    edges = last.select("track_id", "bucket", F.lag("last_title").over(by_bucket).alias("prev_last"),
+                        F.lag("bucket").over(by_bucket).isNotNull().alias("has_prev"))
+    j = w.join(edges, ["track_id", "bucket"])
+    old = F.when(F.col("n") == 1, F.col("prev_last")).otherwise(F.col("old_title"))
+    first_ever = (F.col("n") == 1) & ~F.col("has_prev")
+    return (j.withColumn("old", old).where(~first_ever & ~F.col("old").eqNullSafe(F.col("title")))
+             .select("track_id", "playlist_id", "page", "fetched_at", "item_pos", F.col("old").alias("old_title"),
+                     F.col("title").alias("new_title")))
 
 
 def current_contents(pages: DataFrame, playlists: DataFrame) -> DataFrame:

@@ -20,9 +20,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text that every job parses: worth spreading over all cores.
+PARSED = {"playlist_pages", "feature_docs", "catalog_docs"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores (few large row groups).
+
+    On big inputs the scan already has many more splits than cores and this is a no-op; on small
+    ones a round-robin repartition lets JSON parsing use every core. Filters and column pruning
+    still reach the scan through it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table stored as ``{root}/{name}.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(df) if name in PARSED else df
 
 
 def playlists(spark: SparkSession, root: str) -> DataFrame:
