@@ -2,7 +2,7 @@
 WITH p AS (
   SELECT playlist_id, page, fetched_at,
          from_json(body, '{"items": [{"track": {"id": "VARCHAR", "artists": [{"id": "VARCHAR", "name": "VARCHAR"}]}}]}').items AS items
-  FROM playlist_pages WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+  FROM playlist_pages WHERE http_status = 200 AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'),
 e AS (SELECT *, unnest(generate_series(1, len(items))) AS i FROM p),
 t AS (SELECT playlist_id, page, fetched_at, i AS item_pos, items[i].track AS track FROM e
       WHERE items[i].track IS NOT NULL AND items[i].track.id IS NOT NULL),

@@ -2,7 +2,7 @@
 WITH p AS (
   SELECT * FROM playlist_pages
   WHERE playlist_id IN (SELECT playlist_id FROM playlists)
-    AND http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+    AND http_status = 200 AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'),
 l AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY playlist_id, page ORDER BY fetched_at DESC) = 1),
 d AS (SELECT playlist_id, page, fetched_at,
              from_json(body, '{"items": [{"track": {"id": "VARCHAR", "name": "VARCHAR"}}]}').items AS items FROM l),

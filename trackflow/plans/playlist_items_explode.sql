@@ -1,7 +1,7 @@
 -- DuckDB statement of playlist_items_explode: one row per listed track of every valid page.
 WITH p AS (
   SELECT DISTINCT playlist_id, page, fetched_at, body FROM playlist_pages
-  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+  WHERE http_status = 200 AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'),
 d AS (
   SELECT playlist_id, page, fetched_at,
          from_json(body, '{"items": [{"track": {"id": "VARCHAR", "name": "VARCHAR"}}]}').items AS items

@@ -2,7 +2,7 @@
 WITH p AS (
   SELECT * FROM playlist_pages
   WHERE playlist_id IN (SELECT playlist_id FROM playlists)
-    AND http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+    AND http_status = 200 AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'),
 d AS (SELECT playlist_id, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date,
              from_json(body, '{"items": [{"track": {"id": "VARCHAR"}}]}').items AS items FROM p),
 days AS (SELECT DISTINCT playlist_id, fetch_date FROM d),
