@@ -72,7 +72,13 @@ def listed_tracks(items: DataFrame) -> DataFrame:
 def crawl_writes(pages: DataFrame, playlists: DataFrame, until: datetime | None = None,
                  since: datetime | None = None, with_artists: bool = False) -> DataFrame:
     """Every title write of the crawl: (playlist_id, page, fetched_at, list_rank, item_pos, track_id, title)."""
-    vp = listed(valid_pages(pages.drop("valid", "malformed"), until, since), playlists)
+    vp = valid_pages(pages.drop("valid", "malformed"), until, since)
+    return writes_of_parsed(vp, playlists, with_artists)
+
+
+def writes_of_parsed(parsed: DataFrame, playlists: DataFrame, with_artists: bool = False) -> DataFrame:
+    """The title writes of pages already run through :func:`parse_pages` (invalid ones give none)."""
+    vp = listed(parsed.where("valid"), playlists)
     items = explode_items(vp, ["playlist_id", "page", "fetched_at", "list_rank"])
     cols = ["playlist_id", "page", "fetched_at", "list_rank", "item_pos", "track_id", "title"]
     if with_artists:
