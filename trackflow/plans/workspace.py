@@ -109,9 +109,10 @@ def read_catalogue(spark: SparkSession, version: str) -> DataFrame:
     return spark.read.schema(CATALOGUE_SCHEMA).parquet(version)
 
 
-def mark_done(spark: SparkSession, path: str, ds: str, what: str) -> None:
-    row = [(ds, what, datetime.now(timezone.utc))]
-    spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(path)
+def mark_done(spark: SparkSession, path: str, dates: list[str], what: str) -> None:
+    """Record ``dates`` as finished in one appended log file."""
+    now = datetime.now(timezone.utc)
+    spark.createDataFrame([(ds, what, now) for ds in dates], LOG_SCHEMA).coalesce(1).write.mode("append").json(path)
 
 
 def done_dates(spark: SparkSession, path: str) -> set[str]:
