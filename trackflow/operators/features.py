@@ -59,15 +59,16 @@ def snapshot_rows(docs: DataFrame) -> DataFrame:
     return e.select("track_id", F.col("payload").isNotNull().alias("has_features"), "payload", "ds")
 
 
-def flatten_payloads(entries: DataFrame) -> DataFrame:
-    """Typed rows of the non-null payloads: entry_key, id, and the thirteen feature fields.
+def flatten_payloads(entries: DataFrame, carry: tuple[str, ...] = ("ds",)) -> DataFrame:
+    """Typed rows of the non-null payloads: entry_key, id, and the thirteen feature fields, after
+    those of the ``carry`` columns that the entries have.
 
     ``id`` is the payload's own ``id`` member whenever it has one, even a null one, else the key.
     Integers widen to double where the field is a double; link and unknown fields are dropped.
     """
     p = entries.where(F.col("payload").isNotNull())
     parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    keep = [c for c in ("ds",) if c in p.columns]
+    keep = [c for c in carry if c in p.columns]
     return p.select(
         *keep,
         F.col("track_id").alias("entry_key"),
