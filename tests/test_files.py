@@ -35,6 +35,21 @@ def test_json_arrays_roundtrip(spark):
 def test_snapshot_rewrites_only_its_dates(spark):
     path = new_run_dir(spark, "test_snapshot")
     files.write_snapshot(spark.createDataFrame([("a", "20260201"), ("b", "20260202")], "v string, ds string"), path)
-    files.write_snapshot(spark.createDataFrame([("c", "20260202")], "v string, ds string"), path)
+    files.write_snapshot(spark.createDataFrame([("c", "20260202")], "v string, ds string"), path, replace=True)
     back = files.read_snapshot(spark, path, "v string, ds string").collect()
     assert sorted(map(tuple, back)) == [("a", "20260201"), ("c", "20260202")]
+
+
+def test_sinks_never_replace_existing_data_unless_asked(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    path = new_run_dir(spark, "test_no_replace")
+    df = spark.createDataFrame([("a", "x")], "id string, title string")
+    files.write_json_lines(df, f"{path}/jl")
+    files.write_csv(df, f"{path}/csv")
+    for write in (files.write_json_lines, files.write_csv):
+        with pytest.raises(AnalysisException):
+            write(df, f"{path}/{'jl' if write is files.write_json_lines else 'csv'}")
+    files.write_json_lines(spark.createDataFrame([("b", "y")], "id string, title string"), f"{path}/jl", replace=True)
+    assert [r.id for r in files.read_json_lines(spark, f"{path}/jl", "id string, title string").collect()] == ["b"]

@@ -249,11 +249,12 @@ def decode(df: DataFrame, index_col: str = "prediction", out: str = "genre") ->
     return df.withColumn(out, genre_name(F.col(index_col)))
 
 
-def save_model(forest: DataFrame, model_id: str, path: str) -> None:
-    """Check a model and store its node rows at ``path``, replacing any earlier save there."""
+def save_model(forest: DataFrame, model_id: str, path: str, replace: bool = False) -> None:
+    """Check a model and store its node rows at ``path``; an earlier save there is replaced only
+    with ``replace``."""
     compile_forest(forest, model_id)
     (forest.where(F.col("model_id") == F.lit(model_id)).select(*NODE_COLUMNS)
-           .repartition(1).write.mode("overwrite").parquet(path))
+           .repartition(1).write.mode("overwrite" if replace else "errorifexists").parquet(path))
 
 
 def load_model(spark, path: str) -> DataFrame:

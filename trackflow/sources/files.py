@@ -35,13 +35,18 @@ def shard_count(rows: int, shard_rows: int = DEFAULT_SHARD_ROWS) -> int:
     return max(1, math.ceil(rows / shard_rows))
 
 
+def _mode(replace: bool) -> str:
+    """Sinks replace existing data only when asked; by default an existing target is an error."""
+    return "overwrite" if replace else "errorifexists"
+
+
 def _shard_of(key: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
-def _write_one_doc_per_file(docs: DataFrame, path: str) -> None:
+def _write_one_doc_per_file(docs: DataFrame, path: str, replace: bool) -> None:
     """``docs`` has columns (shard, doc); each shard's single document becomes one file."""
-    (docs.repartition("shard").write.mode("overwrite").partitionBy("shard").option("compression", "none").text(path))
+    (docs.repartition("shard").write.mode(_mode(replace)).partitionBy("shard").option("compression", "none").text(path))
 
 
 def _json_string(name: str) -> Column:
@@ -51,11 +56,11 @@ def _json_string(name: str) -> Column:
 
 
 def write_keyed_json(df: DataFrame, path: str, key: str = "id", value: str = "title",
-                     value_is_json: bool = False, shard_rows: int = DEFAULT_SHARD_ROWS) -> int:
+                     value_is_json: bool = False, shard_rows: int = DEFAULT_SHARD_ROWS, replace: bool = False) -> int:
     """Write ``{key: value, ...}`` objects, one per shard file; null values stay JSON null.
 
     With ``value_is_json`` the values are JSON text already (payloads) and are embedded as they are.
-    Returns the number of shards written.
+    With ``replace`` an existing folder at ``path`` is replaced. Returns the number of shards written.
     """
     shards = shard_count(df.count(), shard_rows)
     k = _json_string(key)
@@ -64,7 +69,7 @@ def write_keyed_json(df: DataFrame, path: str, key: str = "id", value: str = "ti
     docs = (df.select(_shard_of(F.col(key), shards).alias("shard"), frag.alias("frag"))
               .groupBy("shard")
               .agg(F.concat(F.lit("{"), F.concat_ws(",", F.collect_list("frag")), F.lit("}")).alias("doc")))
-    _write_one_doc_per_file(docs, path)
+    _write_one_doc_per_file(docs, path, replace)
     return shards
 
 
@@ -83,14 +88,15 @@ def read_keyed_json(spark: SparkSession, path: str, key: str = "id", value: str
                 .select(F.col("m.key").alias(key), F.col("m.value").alias(value)))
 
 
-def write_json_arrays(df: DataFrame, path: str, key: str = "id", shard_rows: int = DEFAULT_SHARD_ROWS) -> int:
+def write_json_arrays(df: DataFrame, path: str, key: str = "id", shard_rows: int = DEFAULT_SHARD_ROWS,
+                      replace: bool = False) -> int:
     """Write records as JSON arrays of objects, one array per shard file; null fields are kept."""
     shards = shard_count(df.count(), shard_rows)
     cols = df.columns
     docs = (df.select(_shard_of(F.col(key), shards).alias("shard"), F.struct(*cols).alias("r"))
               .groupBy("shard")
               .agg(F.to_json(F.collect_list("r"), {"ignoreNullFields": "false"}).alias("doc")))
-    _write_one_doc_per_file(docs, path)
+    _write_one_doc_per_file(docs, path, replace)
     return shards
 
 
@@ -100,9 +106,10 @@ def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .option("mode", "FAILFAST").json(path))
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Replace a JSON Lines dataset (null fields are omitted; read it back with a schema)."""
-    df.write.mode("overwrite").json(path)
+def write_json_lines(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a JSON Lines dataset, replacing the one at ``path`` when ``replace`` (null fields are
+    omitted; read it back with a schema)."""
+    df.write.mode(_mode(replace)).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -112,18 +119,19 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -
     return reader.json(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a headerless CSV dataset written in :data:`CSV_OPTIONS`."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a headerless CSV dataset in :data:`CSV_OPTIONS`, replacing the one at ``path`` when ``replace``."""
+    df.write.mode(_mode(replace)).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
-def write_snapshot(df: DataFrame, path: str, partition: str = "ds") -> None:
-    """Write rows under one folder per ``partition`` value, replacing only the values present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_snapshot(df: DataFrame, path: str, partition: str = "ds", replace: bool = False) -> None:
+    """Write rows under one folder per ``partition`` value. With ``replace`` the values present are
+    rewritten whole and other values are left alone; otherwise rows are added beside what is there."""
+    (df.write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition).parquet(path))
 
 
