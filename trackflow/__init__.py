@@ -6,3 +6,10 @@ composed from them (``plans``) and their Structured Streaming counterparts (``st
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers carry their code along, so workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
