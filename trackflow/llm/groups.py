@@ -46,8 +46,11 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
     bucket is done when its keys are all in one group. Buckets that still mix groups get more centres
     in the next round, until every pair in different groups has been compared.
     """
-    shared = buckets.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("bucket")
-    members = stored(buckets.join(shared, "bucket").distinct(), "members").withColumn("component", F.col("key"))
+    # One shuffle of narrow rows finds the buckets that hold different keys; all others go at once.
+    inside = Window.partitionBy("bucket").orderBy("key")
+    members = stored(buckets.repartition("bucket").distinct()
+                     .withColumns({"before": F.lag("key").over(inside), "after": F.lead("key").over(inside)})
+                     .where("before is not null or after is not null").select("bucket", "key"), "members").withColumn("component", F.col("key"))
     texts = stored(items.join(members.select("key").distinct(), "key").dropDuplicates(["key"]).select("key", "text"), "texts")
     compare = _comparing(alike)
     links, groups, centres = None, None, FIRST_CENTRES

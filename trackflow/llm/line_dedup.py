@@ -20,10 +20,9 @@ from trackflow.llm.groups import similar_groups
 #: A shingle is this many successive bytes of the line's UTF-8 text: one 64-bit number.
 SHINGLE_BYTES = 8
 SIMILARITY = 0.8
-#: Lines at 0.8 share a band with odds of 99.6 %, unrelated lines (up to 0.03) of one in three million.
-BANDS, HASHES_PER_BAND = 14, 5
-_random = np.random.default_rng(23)
-FACTORS = _random.integers(1 << 62, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
+#: Lines at 0.8 share a band with odds of 99.5 %.
+BANDS, HASHES_PER_BAND = 10, 4
+FACTORS = np.random.default_rng(23).integers(1 << 31, size=(BANDS, HASHES_PER_BAND), dtype=np.uint32) * 2 + 1
 #: Lines are hashed in stretches of about this many bytes, which fit a processor's cache.
 STRETCH = 1 << 15
 
@@ -33,10 +32,13 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def line_shingles(line: bytes) -> np.ndarray:
-    """The line's shingles; a line shorter than one is filled up with zero bytes."""
-    data = np.frombuffer(line.ljust(SHINGLE_BYTES, b"\0"), np.uint8)
-    return np.lib.stride_tricks.sliding_window_view(data, SHINGLE_BYTES).copy().view(np.uint64)[:, 0]
+def byte_runs(data: bytes) -> np.ndarray:
+    """Every SHINGLE_BYTES successive bytes as a number; shorter data is filled up with zero bytes."""
+    data = data.ljust(SHINGLE_BYTES, b"\0")
+    runs = np.empty(len(data) - SHINGLE_BYTES + 1, np.uint64)
+    for first in range(min(SHINGLE_BYTES, len(runs))):
+        runs[first::SHINGLE_BYTES] = np.frombuffer(data, "<u8", (len(data) - first) // SHINGLE_BYTES, first)
+    return runs
 
 
 def line_bands(lines: list[bytes]) -> np.ndarray:
@@ -48,13 +50,16 @@ def line_bands(lines: list[bytes]) -> np.ndarray:
         while last < len(lines) and (last == first or size < STRETCH):
             size += len(lines[last])
             last += 1
-        parts = [line_shingles(line) for line in lines[first:last]]
-        starts = np.cumsum([0, *map(len, parts[:-1])])
-        values = _mixed(np.concatenate(parts))
+        padded = [line.ljust(SHINGLE_BYTES, b"\0") for line in lines[first:last]]
+        ends = np.cumsum([len(line) for line in padded])
+        starts = np.r_[0, ends[:-1]]
+        values = (_mixed(byte_runs(b"".join(padded))) >> np.uint64(32)).astype(np.uint32)
+        # Every second stretch of values spans two lines and is left out.
+        edges = np.column_stack([starts, ends - SHINGLE_BYTES + 1]).ravel()[:-1]
         for band in range(BANDS):
             joined = np.full(last - first, band, np.uint64)
             for factor in FACTORS[band]:
-                joined = _mixed(joined + np.minimum.reduceat(values * factor, starts))
+                joined = _mixed(joined + np.minimum.reduceat(values * factor, edges)[::2])
             out[first:last, band] = joined
         first = last
     return out.view(np.int64)
@@ -62,7 +67,7 @@ def line_bands(lines: list[bytes]) -> np.ndarray:
 
 def similar_lines(a: str, b: str) -> bool:
     """Whether the exact Jaccard similarity of two lines' shingles reaches SIMILARITY."""
-    x, y = (np.unique(line_shingles(t.encode("utf-8", "replace"))) for t in (a, b))
+    x, y = (np.unique(byte_runs(t.encode("utf-8", "replace"))) for t in (a, b))
     if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
         return False
     both = len(np.intersect1d(x, y, assume_unique=True))
@@ -80,10 +85,11 @@ def _visible(line: Column) -> Column:
 def _banded(documents: DataFrame) -> DataFrame:
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, keys = [t.encode("utf-8", "replace") for t in batch.column("line").to_pylist()], batch.column("key").to_numpy()
+            keys, places = np.unique(batch.column("key").to_numpy(), return_index=True)
+            lines = [t.encode("utf-8", "replace") for t in batch.column("line").take(pa.array(places)).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(line_bands(lines).ravel()), pa.array(np.repeat(keys, BANDS))], names=["bucket", "key"])
 
-    return documents.select("key", "line").mapInArrow(band, "bucket long, key long").distinct()
+    return documents.select("key", "line").mapInArrow(band, "bucket long, key long")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", text_or_empty().alias("text")).withColumn("text_key", F.xxhash64("text"))
     exploded = (texts.select("doc_id", "text_key", F.posexplode(_lines()).alias("place", "line")).where(_visible(F.col("line")))
                 .withColumn("key", F.xxhash64("line")))
-    groups = similar_groups(stored(_banded(exploded), "buckets"), exploded.select("key", F.col("line").alias("text")), similar_lines)
+    groups = similar_groups(_banded(exploded), exploded.select("key", F.col("line").alias("text")), similar_lines)
     placed = stored(exploded.select("doc_id", "text_key", "place", "key").join(groups, "key", "left")
                     .select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "place").alias("at"),
                             F.coalesce("component", "key").alias("group")), "lines")

@@ -109,11 +109,12 @@ def near_duplicate(a: str, b: str) -> bool:
 def _banded(documents: DataFrame) -> DataFrame:
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets = [bands(t) for t in batch.column("text").to_pylist()]
-            keys = np.repeat(batch.column("key").to_numpy(), BANDS)
+            keys, places = np.unique(batch.column("key").to_numpy(), return_index=True)
+            buckets = [bands(t) for t in batch.column("text").take(pa.array(places)).to_pylist()]
+            keys = np.repeat(keys, BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(buckets) if buckets else [], "int64"), pa.array(keys, "int64")], names=["bucket", "key"])
 
-    return documents.select("key", "text").mapInArrow(band, "bucket long, key long").distinct()
+    return documents.select("key", "text").mapInArrow(band, "bucket long, key long")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents as (doc_id, key, class) and classes as (class, kept), kept being the document
     (no_id, doc_id, key) that stays."""
     keyed = _keyed(documents)
-    groups = similar_groups(stored(_banded(keyed), "buckets"), keyed, near_duplicate).withColumnRenamed("component", "group")
+    groups = similar_groups(_banded(keyed), keyed, near_duplicate).withColumnRenamed("component", "group")
     members = stored(keyed.select("doc_id", "key").join(groups, "key", "left")
                      .select("doc_id", "key", F.coalesce("group", "key").alias("class")), "classes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
