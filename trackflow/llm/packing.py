@@ -11,6 +11,7 @@ Every task packs the documents it reads; texts are neither shuffled nor gathered
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from bisect import bisect_right, insort
@@ -19,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +28,10 @@ from pyspark.sql import functions as F
 CONTEXTS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
 END_ID = 1
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids each worker remembers.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED = 40
 DOCUMENTS_AT_ONCE = 1000
 
@@ -45,17 +48,12 @@ class WordCachingTokenizer:
 
     spaces = re.compile(r"\s | \s")
 
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    def __init__(self, folder: str) -> None:
+        with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encode_text = tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _units(self, text: str) -> list[str]:
         if self.spaces.search(text):
             return [text]
@@ -68,8 +66,7 @@ class WordCachingTokenizer:
             self.known = {}
         units = [self._units(text) for text in texts]
         new = list(dict.fromkeys(u for text in units for u in text if u not in self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((unit, tuple(e.ids)) for unit, e in zip(new, encoded))
+        self.known.update(zip(new, map(tuple, map(self.encode_text, new))))
         ids = [np.fromiter(chain(chain.from_iterable(map(self.known.__getitem__, text)), (END_ID,)), "<u4") for text in units]
         for unit in new:
             if len(unit) > LONGEST_CACHED:
@@ -126,14 +123,13 @@ def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers, ``start`` counts
     the document's ids before it, ``doc_tokens`` all of them with the closing id. A null text is an
     empty one and yields its closing id alone; repeated rows are packed each. A sequence not filled
-    to its context, at most one per task, is for the trainer to pad. The tokenizer file is read from
+    to its context, at most one per task, is for the trainer to pad. The vocabulary is read from
     ``tokenizer_dir`` on the workers, by default the folder in the environment variable
     TOKENIZER_DIR.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-        tokenizer = WordCachingTokenizer(os.path.join(folder, TOKENIZER_FILE))
+        tokenizer = WordCachingTokenizer(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         packer = Packer(TaskContext.get().partitionId() << 33)
         for batch in batches:
             for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
