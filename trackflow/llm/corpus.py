@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +49,26 @@ def ranked(df: DataFrame, *order: str) -> DataFrame:
     row = F.col("slot").bitwiseAND((1 << 33) - 1)
     return (slots.withColumn("part", part).join(F.broadcast(offsets), "part")
             .withColumn("rank", F.col("offset") + row).drop("part", "offset", "slot"))
+
+
+def possibly_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test, without a join, whether a 64-bit key may be in the one column of ``keys``.
+
+    It never misses a key. The bitmap behind it has a fixed size, so it lets more others pass the
+    more keys there are; use it to keep most rows out of a join that then decides.
+    """
+    bits = 24
+    (name,) = keys.columns
+    place = F.col(name).bitwiseAND((1 << bits) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(31).cast("int"))
+    words = keys.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(bit).alias("set"))
+    bitmap = np.zeros(1 << (bits - 5), np.uint32)
+    for word, value in words.collect():
+        bitmap[word] = value
+
+    @F.pandas_udf("boolean")
+    def possible(keys: pd.Series) -> pd.Series:
+        places = keys.to_numpy() & ((1 << bits) - 1)
+        return pd.Series((bitmap[places >> 5] >> (places & 31).astype(np.uint32)) & 1 == 1)
+
+    return possible

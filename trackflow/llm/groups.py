@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackflow.llm.corpus import stored
+from trackflow.llm.corpus import possibly_in, stored
 
 #: Items of each bucket that all others are compared with: in the first round, and by how much more in each later one.
-FIRST_CENTRES, MORE_CENTRES = 1, 4
+FIRST_CENTRES, MORE_CENTRES = 2, 8
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
     members = stored(buckets.repartition("bucket").distinct()
                      .withColumns({"before": F.lag("key").over(inside), "after": F.lead("key").over(inside)})
                      .where("before is not null or after is not null").select("bucket", "key"), "members").withColumn("component", F.col("key"))
-    texts = stored(items.join(members.select("key").distinct(), "key").dropDuplicates(["key"]).select("key", "text"), "texts")
+    keys = members.select("key").distinct()
+    texts = stored(items.where(possibly_in(keys)("key")).join(keys, "key").dropDuplicates(["key"]).select("key", "text"), "texts")
     compare = _comparing(alike)
     links, groups, centres = None, None, FIRST_CENTRES
     while not members.isEmpty():

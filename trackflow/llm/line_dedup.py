@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.llm.corpus import stored, text_or_empty
+from trackflow.llm.corpus import possibly_in, stored, text_or_empty
 from trackflow.llm.groups import similar_groups
 
 #: A shingle is this many successive bytes of the line's UTF-8 text: one 64-bit number.
@@ -114,7 +114,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents, with all their columns, without their repeated lines.
 
     Documents that keep no visible character are left out, unless they had none before. Rows equal in
-    doc_id and text are one document and come out once. Null texts stay null.
+    doc_id and text are one document, which comes out as often as it came in. Null texts stay null.
     """
     return _cleaned(documents).select("row.*")
 
@@ -122,16 +122,19 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 def _cleaned(documents: DataFrame) -> DataFrame:
     """(row, lines, removed): the cleaned documents with how many lines they had and lost."""
     cut = stored(repeated_lines(documents), "removed_lines").withColumnsRenamed({"doc_id": "cut_id", "text_key": "cut_key"})
-    rows = documents.select(F.struct("*").alias("row"), "text", F.col("doc_id").alias("id"), F.xxhash64(text_or_empty()).alias("key"))
-    met = rows.join(cut, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("key") == F.col("cut_key")), "left").dropDuplicates(["id", "key"])
-    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
-    rest = F.array_join(F.transform(F.sort_array(places), lambda i: F.get("lines", i)), "\n")
-    split = met.withColumn("lines", _lines())
-    cleaned = split.withColumn("rest", F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest))
-    return (cleaned.where(F.col("removed").isNull() | _visible(F.col("rest")))
-            .select(F.struct(*[F.col("rest").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns]).alias("row"),
-                    F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("lines"),
-                    F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("bigint").alias("removed")))
+    n_lines = F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("lines")
+    touched = possibly_in(cut.select("cut_key"))(F.xxhash64(text_or_empty()))
+    same = F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("key") == F.col("cut_key"))
+    met = documents.where(touched).select(F.struct("*").alias("row"), F.xxhash64(text_or_empty()).alias("key")).join(
+        cut.withColumnRenamed("removed", "places"), same, "left").withColumn("lines", F.split("row.text", "\n"))
+    places = F.sort_array(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("places")))
+    rest = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
+    cleaned = met.withColumn("rest", F.when(F.col("places").isNull(), F.col("row.text")).otherwise(rest))
+    changed = (cleaned.where(F.col("places").isNull() | _visible(F.col("rest")))
+               .select(F.struct(*[F.col("rest").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns]).alias("row"),
+                       n_lines, F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("bigint").alias("removed")))
+    untouched = documents.where(~touched).select(F.struct("*").alias("row"), _lines().alias("lines"))
+    return untouched.select("row", n_lines, F.lit(0).cast("bigint").alias("removed")).union(changed)
 
 
 def line_dedup_report(documents: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.llm.corpus import stored, text_or_empty
+from trackflow.llm.corpus import possibly_in, stored, text_or_empty
 from trackflow.llm.groups import similar_groups
 
 SHINGLE_WORDS = 5
@@ -146,8 +146,13 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 def without_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each class with all its columns: the one with the smallest doc_id. Of
     repeated rows one stays."""
-    _, kept = _classes(documents)
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(text_or_empty()).alias("key"), F.col("doc_id").alias("id"))
-    chosen = kept.select(F.col("kept.key").alias("kept_key"), F.col("kept.doc_id").alias("kept_id"))
-    return (rows.join(chosen, (F.col("key") == F.col("kept_key")) & F.col("id").eqNullSafe(F.col("kept_id")))
-            .dropDuplicates(["key", "id"]).select("row.*"))
+    members, kept = _classes(documents)
+    stays = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("key") == F.col("kept.key"))
+    settled = stored(members.join(kept, "class").groupBy(F.col("doc_id").alias("of_id"), F.col("key").alias("of_key"))
+                     .agg(F.bool_or(stays).alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "settled")
+    key = F.xxhash64(text_or_empty())
+    touched = possibly_in(settled.select("of_key"))(key)
+    rows = documents.where(touched).select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), key.alias("key"))
+    decided = rows.join(settled, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key")), "left")
+    left = decided.where("stays is null or stays").dropDuplicates(["id", "key"]).select("row.*")
+    return documents.where(~touched).union(left)

@@ -21,7 +21,7 @@ SHARD_ROWS = 10_000
 QUERY_BLOCK = 4096
 DEGREE = 24
 #: Candidates kept while a node is placed and while a query is answered.
-BUILD_WIDTH, SEARCH_WIDTH = 64, 96
+BUILD_WIDTH, SEARCH_WIDTH = 64, 200
 EXPANDED_AT_ONCE = 4
 AT_ONCE = 512
 
