@@ -16,7 +16,7 @@ def test_nearest_vectors(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, shard int")
     got = vector_search.nearest(table.where("vec_id % 50 = 0 or vec_id > 5000"), table, 10).toPandas()
     assert set(got.query_id) == set(range(0, 1500, 50))
-    exact = vectors.astype(float) @ vectors.astype(float).T
+    exact = np.round(vectors.astype(float) @ vectors.astype(float).T, 9)  # equal vectors tie
     hits = 0
     for query, found in got.groupby("query_id"):
         order = [i for i in np.lexsort((np.arange(1500), -exact[query])) if i != query][:10]

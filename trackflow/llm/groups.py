@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from trackflow.llm.corpus import possibly_in, stored
 
-#: Items of each bucket that all others are compared with: in the first round, and by how much more in each later one.
-FIRST_CENTRES, MORE_CENTRES = 2, 8
+#: Items of each bucket that all others are compared with in a round.
+CENTRES = 3
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -42,37 +42,40 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
 
     ``buckets`` (bucket, key) has the candidates: keys that share a bucket. ``items`` (key, text) has
     the texts that ``alike`` compares. In each round a few centres of every bucket are compared with
-    its other keys, so a bucket of many equals costs one comparison each. Compared centres leave; a
-    bucket is done when its keys are all in one group. Buckets that still mix groups get more centres
-    in the next round, until every pair in different groups has been compared.
+    its other keys, so the work grows with the bucket, not with its square. Centres are the keys that
+    meet most others over all buckets: of many copies of one text, that is the text they come from.
+    Compared centres leave, and so do buckets whose keys are all in one group. Rounds end when
+    nothing is left to compare, or when one finds no new link.
     """
     # One shuffle of narrow rows finds the buckets that hold different keys; all others go at once.
     inside = Window.partitionBy("bucket").orderBy("key")
-    members = stored(buckets.repartition("bucket").distinct()
-                     .withColumns({"before": F.lag("key").over(inside), "after": F.lead("key").over(inside)})
-                     .where("before is not null or after is not null").select("bucket", "key"), "members").withColumn("component", F.col("key"))
-    keys = members.select("key").distinct()
+    shared = stored(buckets.repartition("bucket").distinct()
+                    .withColumns({"before": F.lag("key").over(inside), "after": F.lead("key").over(inside)})
+                    .where("before is not null or after is not null").select("bucket", "key"), "shared")
+    sizes = stored(shared.groupBy("bucket").agg(F.count("*").alias("met")), "sizes")
+    weights = shared.join(sizes, "bucket").groupBy("key").agg(F.sum("met").alias("met"))
+    members = stored(shared.join(weights, "key"), "members").withColumn("component", F.col("key"))
+    keys = weights.select("key")
     texts = stored(items.where(possibly_in(keys)("key")).join(keys, "key").dropDuplicates(["key"]).select("key", "text"), "texts")
-    compare = _comparing(alike)
-    links, groups, centres = None, None, FIRST_CENTRES
+    left, right, compare = texts.toDF("a", "text_a"), texts.toDF("b", "text_b"), _comparing(alike)
+    links, groups = None, members.select("key", "component").limit(0)
     while not members.isEmpty():
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
-        chosen = stored(members.withColumn("place", place).where(F.col("place") <= centres)
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
+        chosen = stored(members.withColumn("place", place).where(F.col("place") <= CENTRES)
                         .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of")), "centres")
-        pairs = (members.join(chosen, "bucket").where("centre < key and component != of")
-                 .select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct())
-        left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+        pairs = (members.join(chosen, "bucket").where("component != of")
+                 .select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct())
         found = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
                        .mapInArrow(compare, "a long, b long"), "found")
+        if found.isEmpty():
+            break
         links = found if links is None else links.union(found)
         groups = components(links)
-        rest = (members.select("bucket", "key").join(chosen.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti")
-                .join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")))
-        rest = stored(rest, "rest")
+        rest = stored(members.drop("component").join(chosen.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti")
+                      .join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")), "rest")
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         members = stored(rest.join(mixed.select("bucket"), "bucket"), "members")
-        centres *= MORE_CENTRES
-    return groups if groups is not None else members.select("key", "component")
+    return groups
 
 
 def _comparing(alike: Callable[[str, str], bool]):
