@@ -3,7 +3,7 @@ from trackflow.sources.workspace import new_run_dir
 
 # Made-up titles with every character class a CSV or JSON writer can trip over.
 AWKWARD = [("1", None), ("2", ""), ("3", "\\N"), ("4", ' a, "b" \n c\\ '), ("5", "null"), ("6", "ñ 🌙 café"),
-           ("7", "  edge  "), ("8", "line1\r\nline2"), ("9", '"'), ("10", ",")]
+           ("7", "  edge  "), ("8", "line1\r\nline2"), ("9", '"'), ("10", ","), ("11", "a\rb"), ("12", "end\r")]
 
 
 def test_csv_roundtrip_keeps_awkward_titles(spark):

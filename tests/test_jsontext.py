@@ -7,7 +7,7 @@ from tests.replay import root_problem as py_root_problem
 
 # Made-up document bodies covering every root kind and the lenient forms Spark would accept.
 BODIES = ['{"a":"x","b":null,"a":"y"}', "[1,2]", "null", '"str"', "", '{"a":1', "{}", '  {"z":"q"} ',
-          '{"a":1} xx', "{'a':1}", '{"a":NaN}', "1,2", "5", "true", '{"a":{"b":[1,{"c":2}]}}', "\n"]
+          '{"a":1} xx', '{"a":1}]', '{"a":1}}', '[1]]', "{'a':1}", '{"a":NaN}', "1,2", "5", "true", '{"a":{"b":[1,{"c":2}]}}', "\n"]
 
 
 def test_root_problem_matches_python_json(spark):

@@ -1,8 +1,9 @@
 """Strict JSON checks and keyed-object access on JSON text columns.
 
 Spark's JSON reader is lenient by default: it accepts single quotes, ``NaN`` and trailing text
-after the first value. Wrapping the text in ``[`` ``]`` and parsing it as a one-element array with
-strict options makes any of those fail, so one parse both validates the document and reads it.
+after the first value. Making the text the first of two elements of an array, and parsing that with
+strict options, makes any of those fail or lose the second element, so one parse both validates the
+document and reads it.
 """
 
 from __future__ import annotations
@@ -23,19 +24,19 @@ STRICT = {
 
 
 def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+    return F.concat(F.lit("["), text, F.lit(",{}]"))
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """Parse JSON text whose root must be an object; null when it is not valid JSON or not an object."""
     parsed = F.from_json(_wrapped(text), f"array<{schema}>", STRICT)
-    return F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))
+    return F.when(F.size(parsed) == 2, F.try_element_at(parsed, F.lit(1)))
 
 
 def root_problem(text: Column) -> Column:
     """'not_json', 'not_object' or null (a JSON object, white space around it allowed)."""
     as_values = F.from_json(_wrapped(text), "array<string>", STRICT)
-    valid = F.coalesce(F.size(as_values) == 1, F.lit(False))
+    valid = F.coalesce(F.size(as_values) == 2, F.lit(False))
     is_object = valid & parse_object(text, "map<string,string>").isNotNull()
     return F.when(~valid, F.lit("not_json")).when(~is_object, F.lit("not_object"))
 

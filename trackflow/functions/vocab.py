@@ -26,9 +26,6 @@ FEATURE_TYPES = [
 ]
 FEATURES = [name for name, _ in FEATURE_TYPES]
 
-# Link fields of a payload that the cleaning step removes.
-LINK_FIELDS = ["type", "uri", "track_href", "analysis_url"]
-
 # The model input that payloads lack, and the training mean it is fixed to when scoring.
 POPULARITY = "popularity"
 POPULARITY_MEAN = 43

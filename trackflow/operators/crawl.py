@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.jsontext import parse_object
-from trackflow.functions.timecols import utc_date
+
 
 # The fields of a playlist response that the jobs read.
 PAGE_DOC = (
@@ -162,7 +162,3 @@ def current_contents(pages: DataFrame, playlists: DataFrame) -> DataFrame:
                   .select("playlist_id", "page", F.col("item_pos").cast("int").alias("item_pos"),
                           F.col("it.track_id").alias("track_id"), F.col("it.title").alias("title"),
                           "fetched_at"))
-
-
-def with_fetch_date(df: DataFrame, name: str = "fetch_date") -> DataFrame:
-    return df.withColumn(name, utc_date(F.col("fetched_at")))

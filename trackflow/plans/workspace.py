@@ -92,14 +92,6 @@ def _log(spark: SparkSession, path: str) -> list:
         raise
 
 
-def committed_versions(spark: SparkSession, ws: Workspace) -> dict[str, str]:
-    """Run date -> its newest committed catalogue version (the log holds one row per commit)."""
-    out: dict[str, str] = {}
-    for r in _log(spark, ws.version_log):
-        out[r["ds"]] = r["version"]
-    return out
-
-
 def current_version(spark: SparkSession, ws: Workspace) -> str | None:
     rows = _log(spark, ws.version_log)
     return rows[-1]["version"] if rows else None
@@ -117,7 +109,3 @@ def mark_done(spark: SparkSession, path: str, dates: list[str], what: str) -> No
 
 def done_dates(spark: SparkSession, path: str) -> set[str]:
     return {r["ds"] for r in _log(spark, path)}
-
-
-def with_ds(df: DataFrame, ds: str) -> DataFrame:
-    return df.withColumn("ds", F.lit(ds))

@@ -27,6 +27,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "lineSep": "\n",  # else a carriage return inside a value ends up as a line feed
     "encoding": "UTF-8",
 }
 
