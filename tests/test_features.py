@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from trackflow.operators import features
 from trackflow.plans import feature_reports
 
 from tests import replay
@@ -45,3 +46,18 @@ def test_delivery_report_marks_superseded_runs(spark, small):
         best[r["ds"]] = max(best.get(r["ds"], 0), r["run_id"])
     assert all(r["superseded"] == (r["run_id"] < best[r["ds"]]) for r in rep)
     assert sum(r["docs"] for r in rep) == len(replay.rows(small, "feature_docs"))
+
+
+def test_payloads_are_json_text_even_when_strings(spark):
+    # Made-up payloads: strings that look like other JSON values keep their quotes.
+    values = ['"abc"', '"{\\"id\\":\\"x\\"}"', '"12"', "12", '"true"', "true", "null", '{"id":"y"}', '" [1]"', '"\\u007b}"']
+    body = "{" + ",".join(f'"k{i}":{v}' for i, v in enumerate(values)) + "}"
+    docs = spark.createDataFrame([("p", "20260202", 1, body), ("q", "20260202", 1, '{"k0":"abc","k0":"track"}')],
+                                 "path string, ds string, run_id long, body string")
+    for resolve in (False, True):
+        entries = features.doc_entries(docs.where("path = 'p'"), resolve)
+        got = {r.track_id: None if r.payload is None else json.loads(r.payload) for r in entries.collect()}
+        assert got == json.loads(body)
+    assert [r.payload for r in features.doc_entries(docs.where("path = 'q'"), True).collect()] == ['"track"']
+    flat = {r.entry_key: r.id for r in features.flatten_payloads(features.doc_entries(docs.where("path = 'p'"))).collect()}
+    assert flat["k1"] == "k1" and flat["k7"] == "y"

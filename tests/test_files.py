@@ -3,7 +3,7 @@ from trackflow.sources.workspace import new_run_dir
 
 # Made-up titles with every character class a CSV or JSON writer can trip over.
 AWKWARD = [("1", None), ("2", ""), ("3", "\\N"), ("4", ' a, "b" \n c\\ '), ("5", "null"), ("6", "ñ 🌙 café"),
-           ("7", "  edge  "), ("8", "line1\r\nline2"), ("9", '"'), ("10", ","), ("11", "a\rb"), ("12", "end\r")]
+           ("7", "  edge  "), ("8", "line1\r\nline2"), ("9", '"'), ("10", ","), ("11", "a\rb"), ("12", "end\r"), ("13", "\0")]
 
 
 def test_csv_roundtrip_keeps_awkward_titles(spark):
@@ -40,6 +40,14 @@ def test_snapshot_rewrites_only_its_dates(spark):
     assert sorted(map(tuple, back)) == [("a", "20260201"), ("c", "20260202")]
 
 
+def test_snapshot_replaces_a_date_that_has_no_rows_now(spark):
+    path = new_run_dir(spark, "test_snapshot_emptied")
+    rows = spark.createDataFrame([("a", "20260201"), ("b", "20260202")], "v string, ds string")
+    files.write_snapshot(rows, path)
+    files.write_snapshot(rows.where("v = 'none'"), path, replace=True, values=["20260202"])
+    assert [tuple(r) for r in files.read_snapshot(spark, path, "v string, ds string").collect()] == [("a", "20260201")]
+
+
 def test_sinks_never_replace_existing_data_unless_asked(spark):
     import pytest
     from pyspark.errors import AnalysisException

@@ -54,6 +54,27 @@ def object_members(text: Column) -> Column:
     )
 
 
+# Text in a document that may be a member's string value looking like another JSON value.
+_LOOKALIKE = r':\s*"(\s*[\[{]|\\|-?[0-9][0-9.eE+-]*"|true"|false")'
+_NOT_A_STRING = r"^(\{|\[|-?[0-9][0-9.eE+-]*$|(true|false)$)"
+
+
+def string_members(text: Column) -> Column:
+    """Which members of a JSON object, by position, are strings; null for documents where the value
+    that :func:`object_members` gives tells that already."""
+    values = F.map_entries(parse_object(text, "map<string,variant>"))
+    return F.when(text.rlike(_LOOKALIKE), F.transform(values, lambda e: F.schema_of_variant(e["value"]) == "STRING"))
+
+
+def member_json(member: Column, strings: Column) -> Column:
+    """The JSON text of a member's value, strings in quotes; ``strings`` is its document's
+    :func:`string_members`."""
+    value = member["value"]
+    is_string = F.coalesce(F.get(strings, member["pos"]), ~value.rlike(_NOT_A_STRING))
+    wrapped = F.to_json(F.array(value))
+    return F.when(is_string, wrapped.substr(F.lit(2), F.length(wrapped) - 2)).otherwise(value)
+
+
 def sorted_by_key(members: Column) -> Column:
     """Members ordered by (key, pos); the input of :func:`last_occurrence`."""
     return F.array_sort(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.functions.jsontext import has_member, object_members, root_problem, with_resolved_members
+from trackflow.functions.jsontext import has_member, member_json, object_members, root_problem, string_members, with_resolved_members
 from trackflow.functions.vocab import FEATURE_TYPES, FEATURES
 
 PAYLOAD_SCHEMA = ", ".join([f"`{n}` {t}" for n, t in FEATURE_TYPES] + ["`id` string"])
@@ -40,17 +40,19 @@ def latest_runs(docs: DataFrame, ds: str | None = None) -> DataFrame:
 def doc_entries(docs: DataFrame, resolve: bool = False) -> DataFrame:
     """One row per member of each object document: (path, ds, run_id, pos, track_id, payload).
 
-    With ``resolve`` a key repeated in one document keeps only its last occurrence.
+    ``payload`` is the member's JSON text. With ``resolve`` a key repeated in one document keeps only
+    its last occurrence.
     Non-object bodies give no rows.
     """
     keep = [c for c in ("path", "ds", "run_id", "written_at") if c in docs.columns]
+    docs = docs.select(*keep, "body", string_members(F.col("body")).alias("strings"))
     if resolve:
-        docs = with_resolved_members(docs.select(*keep, "body"), "body", "members")
+        docs = with_resolved_members(docs, "body", "members")
     else:
-        docs = docs.select(*keep, object_members(F.col("body")).alias("members"))
-    return (docs.select(*keep, F.explode("members").alias("m"))
+        docs = docs.withColumn("members", object_members(F.col("body")))
+    return (docs.select(*keep, "strings", F.explode("members").alias("m"))
                 .select(*keep, F.col("m.pos").alias("pos"), F.col("m.key").alias("track_id"),
-                        F.col("m.value").alias("payload")))
+                        member_json(F.col("m"), F.col("strings")).alias("payload")))
 
 
 def snapshot_rows(docs: DataFrame) -> DataFrame:

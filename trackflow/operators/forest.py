@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -129,6 +130,15 @@ class CompiledForest:
     def trees(self) -> int:
         return len(self.roots)
 
+    @cached_property
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        """Feature index, threshold, left and right child, and class shares (zero for splits) of all
+        nodes, made once where the model is used."""
+        none = [0.0] * self.n_classes
+        return (np.asarray(self.feature_index, np.int64), np.asarray(self.threshold, np.float64),
+                np.asarray(self.left, np.int64), np.asarray(self.right, np.int64),
+                np.array([none if p is None else p for p in self.leaf_probs]))
+
 
 class InvalidModelError(ValueError):
     pass
@@ -178,14 +188,7 @@ def compile_forest(forest: DataFrame, model_id: str, max_nodes: int = MAX_MODEL_
 
 def _walk(model: CompiledForest, x: np.ndarray) -> np.ndarray:
     """Class totals for a batch of feature rows ``x`` (rows x features), trees summed in order."""
-    fidx = np.asarray(model.feature_index, dtype=np.int64)
-    thr = np.asarray(model.threshold, dtype=np.float64)
-    left = np.asarray(model.left, dtype=np.int64)
-    right = np.asarray(model.right, dtype=np.int64)
-    probs = np.zeros((len(fidx), model.n_classes))
-    for i, p in enumerate(model.leaf_probs):
-        if p is not None:
-            probs[i] = p
+    fidx, thr, left, right, probs = model.arrays
     rows = np.arange(x.shape[0])
     totals = np.zeros((x.shape[0], model.n_classes))
     for root in model.roots:

@@ -65,6 +65,10 @@ class Workspace:
     def backfill(self) -> str:
         return f"{self.base}/final/genres_by_date"
 
+    def new_catalogues(self) -> str:
+        """A folder for the catalogues of several dates, written by one run."""
+        return f"{self.catalogue_by_date}/v={uuid.uuid4().hex}"
+
     @property
     def catalogue_by_date(self) -> str:
         return f"{self.base}/catalog/by_date"

@@ -8,6 +8,7 @@ as one file holding one JSON document.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ DEFAULT_SHARD_ROWS = 50_000
 
 # The CSV dialect used on both sides (writer and reader or table). Values are written quoted only
 # when needed, a quote is escaped by doubling it, white space is kept, records may span lines,
-# and a null is the single character U+0000, so that empty strings and the text \N stay text.
+# and a null is a marker that no title is likely to be, so that empty strings, the text \N and a
+# lone U+0000 stay text.
 CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\u0000",
+    "nullValue": "\u0000null\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -129,9 +131,13 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
-def write_snapshot(df: DataFrame, path: str, partition: str = "ds", replace: bool = False) -> None:
+def write_snapshot(df: DataFrame, path: str, partition: str = "ds", replace: bool = False,
+                   values: Iterable[str] = ()) -> None:
     """Write rows under one folder per ``partition`` value. With ``replace`` the values present are
-    rewritten whole and other values are left alone; otherwise rows are added beside what is there."""
+    rewritten whole and other values are left alone; otherwise rows are added beside what is there.
+    The partitions named in ``values`` are replaced even if ``df`` has no rows for them."""
+    for value in values:
+        df.limit(0).drop(partition).write.mode(_mode(replace)).parquet(f"{path}/{partition}={value}")
     (df.write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition).parquet(path))
 

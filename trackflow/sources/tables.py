@@ -24,17 +24,17 @@ def table_path(root: str, name: str) -> str:
 PARSED = {"playlist_pages", "feature_docs", "catalog_docs"}
 
 
+#: A scan with fewer splits than this holds a gigabyte at most (128 MB a split).
+SMALL_SCAN = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores (few large row groups).
+    """Deal the rows of a small scan, of fewer than ``SMALL_SCAN`` splits, to that many tasks.
 
-    On big inputs the scan already has many more splits than cores and this is a no-op; on small
-    ones a round-robin repartition lets JSON parsing use every core. Filters and column pruning
-    still reach the scan through it.
+    JSON parsing then uses several cores on tables of one row group. Larger scans are never
+    shuffled. Filters and column pruning still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(SMALL_SCAN) if df.rdd.getNumPartitions() < SMALL_SCAN else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
