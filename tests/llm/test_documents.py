@@ -79,6 +79,14 @@ def test_near_duplicates(rows, empty):
     assert near_duplicates.without_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_banded", lambda docs: docs.select(F.lit(1).cast("long").alias("bucket"), "key"))
+    copies = [(i + 100, " ".join([*words(i)[:60], "changed", *words(i)[61:]])) for i in range(20, 26)]
+    docs = spark.createDataFrame([(i, text(i)) for i in range(60)] + copies, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == {i: i - 100 if i >= 100 else i for i in got} and len(got) == 66
+
+
 def test_alignment_equals_longest_common_subsequence():
     pick = random.Random(4)
     for _ in range(100):

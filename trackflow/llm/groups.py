@@ -6,16 +6,21 @@ items the odds that any two share a key are about one in forty.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.llm.corpus import possibly_in, stored
 
-#: Items of each bucket that all others are compared with in a round.
-CENTRES = 3
+#: Items of each bucket that all others are compared with in the first rounds, and how many times more
+#: there are in each further one.
+CENTRES, GROWTH = 3, 64
+#: Places of the table that estimates how frequent a part is.
+COUNTERS = 1 << 20
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -37,47 +42,113 @@ def components(links: DataFrame) -> DataFrame:
     return merged
 
 
-def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, str], bool]) -> DataFrame:
+def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, str], bool],
+                   parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
     """``(key, component)`` of all keys that are alike another, directly or through others.
 
     ``buckets`` (bucket, key) has the candidates: keys that share a bucket. ``items`` (key, text) has
-    the texts that ``alike`` compares. In each round a few centres of every bucket are compared with
-    its other keys, so the work grows with the bucket, not with its square. Centres are the keys that
-    meet most others over all buckets: of many copies of one text, that is the text they come from.
-    Compared centres leave, and so do buckets whose keys are all in one group. Rounds end when
-    nothing is left to compare, or when one finds no new link.
+    the texts that ``alike`` compares. In each round some centres of every bucket are compared with
+    its other keys. Centres are the keys that meet most others over all buckets: of many copies of one
+    text, that is the text they come from. Compared centres leave, and so do buckets whose keys are
+    all in one group. Rounds end when no bucket holds two groups, so no candidate is left out.
+
+    Texts that only have a frequent passage in common would fill a bucket with pairs. What the first
+    round leaves is therefore dealt anew by rare ``parts``: ``alike`` must imply that the different
+    parts of two texts have a Jaccard similarity of ``least`` or more.
     """
-    # One shuffle of narrow rows finds the buckets that hold different keys; all others go at once.
-    inside = Window.partitionBy("bucket").orderBy("key")
-    shared = stored(buckets.repartition("bucket").distinct()
-                    .withColumns({"before": F.lag("key").over(inside), "after": F.lead("key").over(inside)})
-                    .where("before is not null or after is not null").select("bucket", "key"), "shared")
-    sizes = stored(shared.groupBy("bucket").agg(F.count("*").alias("met")), "sizes")
-    weights = shared.join(sizes, "bucket").groupBy("key").agg(F.sum("met").alias("met"))
-    members = stored(shared.join(weights, "key"), "members").withColumn("component", F.col("key"))
-    keys = weights.select("key")
+    shared = _shared(buckets)
+    keys = shared.select("key").distinct()
     texts = stored(items.where(possibly_in(keys)("key")).join(keys, "key").dropDuplicates(["key"]).select("key", "text"), "texts")
     left, right, compare = texts.toDF("a", "text_a"), texts.toDF("b", "text_b"), _comparing(alike)
+    members = _weighted(shared).withColumns({"component": F.col("key"), "size": F.lit(0), "left": F.lit(0)})
     links, groups = None, members.select("key", "component").limit(0)
+    centres, dealt_anew = CENTRES, False
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
-        chosen = stored(members.withColumn("place", place).where(F.col("place") <= CENTRES)
-                        .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of")), "centres")
-        pairs = (members.join(chosen, "bucket").where("component != of")
+        chosen = stored(members.withColumn("place", place).where(F.col("place") <= centres)
+                        .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of"),
+                                F.col("size").alias("centre_size"), F.col("left").alias("centre_left")), "centres")
+        # Texts have no more parts in common than either has left from their first common one on.
+        possible = F.least("left", "centre_left") >= (F.col("size") + F.col("centre_size")) * (least / (1 + least)) - 1e-9
+        pairs = (members.join(chosen, "bucket").where("component != of").where(possible)
                  .select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct())
         found = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
                        .mapInArrow(compare, "a long, b long"), "found")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        rest = stored(members.drop("component").join(chosen.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti")
-                      .join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")), "rest")
-        mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        members = stored(rest.join(mixed.select("bucket"), "bucket"), "members")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = components(links)
+        rest = members.join(chosen.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti")
+        members = _mixed(rest, groups)
+        if dealt_anew:
+            centres *= GROWTH
+        elif not members.isEmpty():
+            crowded = texts.join(members.select("key").distinct(), "key")
+            dealt = stored(_by_rare_parts(crowded, parts, least), "dealt")
+            weighted = _weighted(_shared(dealt.select("bucket", "key"))).join(dealt, ["bucket", "key"])
+            members, dealt_anew = _mixed(weighted, groups), True
     return groups
 
 
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The different rows of the buckets that hold different keys."""
+    # One shuffle of narrow rows finds them; all others go at once.
+    inside = Window.partitionBy("bucket").orderBy("key")
+    return stored(buckets.repartition("bucket").distinct()
+                  .withColumns({"before": F.lag("key").over(inside), "after": F.lead("key").over(inside)})
+                  .where("before is not null or after is not null").select("bucket", "key"), "shared")
+
+
+def _weighted(shared: DataFrame) -> DataFrame:
+    """Add ``met``: how many keys each key meets over all its buckets."""
+    sizes = stored(shared.groupBy("bucket").agg(F.count("*").alias("met")), "sizes")
+    return stored(shared.join(shared.join(sizes, "bucket").groupBy("key").agg(F.sum("met").alias("met")), "key"), "members")
+
+
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their present component, of buckets that hold more than one."""
+    placed = stored(members.drop("component").join(groups, "key", "left")
+                    .withColumn("component", F.coalesce("component", "key")), "rest")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return stored(placed.join(mixed.select("bucket"), "bucket"), "members")
+
+
+def _by_rare_parts(texts: DataFrame, parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
+    """``(bucket, key, size, left)``: every text under its rarest parts, one bucket for each, with how
+    many parts it has and how many of them are left from this one on.
+
+    Of n parts all but ``least * n`` and one more are enough: in any order of all parts, two texts of
+    that similarity have one of their first in common. Rare ones come first, so buckets stay small.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                np.add.at(counts, parts(text) % np.uint64(COUNTERS), 1)
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], names=["place", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counted["place"].to_numpy()] = counted["n"].to_numpy()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, sizes, rest = [], [], []
+            for text in batch.column("text").to_pylist():
+                own = np.unique(parts(text))
+                order = np.lexsort((own, frequency[own % np.uint64(COUNTERS)]))
+                rare.append(own[order[:len(own) - math.ceil(least * len(own) - 1e-9) + 1]])
+                sizes.append(len(own))
+                rest.append(len(own) - np.arange(len(rare[-1])))
+            if rare:
+                times = [len(r) for r in rare]
+                columns = (np.concatenate(rare).view(np.int64), np.repeat(batch.column("key").to_numpy(), times),
+                           np.repeat(sizes, times).astype(np.int32), np.concatenate(rest).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "key", "size", "left"])
+
+    return texts.select("key", "text").mapInArrow(deal, "bucket long, key long, size int, left int")
+
+
 def _comparing(alike: Callable[[str, str], bool]):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

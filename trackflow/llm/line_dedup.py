@@ -65,9 +65,14 @@ def line_bands(lines: list[bytes]) -> np.ndarray:
     return out.view(np.int64)
 
 
+def line_shingles(line: str) -> np.ndarray:
+    """The line's different shingles, in order of their numbers."""
+    return np.unique(byte_runs(line.encode("utf-8", "replace")))
+
+
 def similar_lines(a: str, b: str) -> bool:
     """Whether the exact Jaccard similarity of two lines' shingles reaches SIMILARITY."""
-    x, y = (np.unique(byte_runs(t.encode("utf-8", "replace"))) for t in (a, b))
+    x, y = line_shingles(a), line_shingles(b)
     if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
         return False
     both = len(np.intersect1d(x, y, assume_unique=True))
@@ -101,7 +106,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", text_or_empty().alias("text")).withColumn("text_key", F.xxhash64("text"))
     exploded = (texts.select("doc_id", "text_key", F.posexplode(_lines()).alias("place", "line")).where(_visible(F.col("line")))
                 .withColumn("key", F.xxhash64("line")))
-    groups = similar_groups(_banded(exploded), exploded.select("key", F.col("line").alias("text")), similar_lines)
+    groups = similar_groups(_banded(exploded), exploded.select("key", F.col("line").alias("text")), similar_lines,
+                            line_shingles, SIMILARITY)
     placed = stored(exploded.select("doc_id", "text_key", "place", "key").join(groups, "key", "left")
                     .select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "place").alias("at"),
                             F.coalesce("component", "key").alias("group")), "lines")

@@ -57,7 +57,7 @@ def _labelled(runs: np.ndarray) -> np.ndarray:
 
 def bands(text: str) -> np.ndarray:
     """One bucket number per band."""
-    runs = _labelled(shingles(text))
+    runs = labelled_shingles(text)
     samples = np.empty(len(FACTORS), np.uint64)
     step = max(1, HASHED_AT_ONCE // len(runs))
     for first in range(0, len(FACTORS), step):
@@ -102,6 +102,11 @@ def aligned_share(a: str, b: str, least: float = SIMILARITY) -> float:
     return matched / (total - matched)
 
 
+def labelled_shingles(text: str) -> np.ndarray:
+    """The text's shingles, each different. An alignment matches no more than two texts share of them."""
+    return _labelled(shingles(text))
+
+
 def near_duplicate(a: str, b: str) -> bool:
     return aligned_share(a, b) >= SIMILARITY
 
@@ -125,7 +130,7 @@ def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents as (doc_id, key, class) and classes as (class, kept), kept being the document
     (no_id, doc_id, key) that stays."""
     keyed = _keyed(documents)
-    groups = similar_groups(_banded(keyed), keyed, near_duplicate).withColumnRenamed("component", "group")
+    groups = similar_groups(_banded(keyed), keyed, near_duplicate, labelled_shingles, SIMILARITY).withColumnRenamed("component", "group")
     members = stored(keyed.select("doc_id", "key").join(groups, "key", "left")
                      .select("doc_id", "key", F.coalesce("group", "key").alias("class")), "classes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
