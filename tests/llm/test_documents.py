@@ -190,6 +190,14 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_data_digest(empty).count() == 0
 
 
+def test_personal_data_in_repeated_lines():
+    # Made-up numbers. The short line also lies within the longer one before it.
+    line = "call 555-010-2390"
+    sample = f"they call 555-010-2390 now\n{line}\n\n{line}"
+    (spans,) = personal_data.field_spans([sample], personal_data.trained_field())
+    assert spans == [("phone", m.start(), m.end()) for m in re.finditer("555-010-2390", sample)] and len(spans) == 3
+
+
 def test_language_model(rows, empty):
     got = language_model.score_documents(rows, F.col("doc_id") == 4).collect()
     texts = [(r.doc_id == 4, (r.text or "").split() + [None]) for r in rows.collect()]

@@ -234,16 +234,19 @@ def trained_field() -> ShapeField:
 
 def field_spans(texts: list[str], field: ShapeField) -> list[list[tuple[str, int, int]]]:
     """The spans that the field labels in each text, line by line."""
-    lines = [(i, line) for i, text in enumerate(texts) for line in text.split("\n") if line and not line.isspace()]
+    lines = []
+    for i, text in enumerate(texts):
+        at = 0
+        for line in text.split("\n"):
+            if line and not line.isspace():
+                lines.append((i, at, line))
+            at += len(line) + 1
     spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
     if not lines:
         return spans
-    words = [line.split() for _, line in lines]
-    starts: dict[int, int] = {}
-    for (i, line), own, labels in zip(lines, words, field.decode([field.ids(w) for w in words])):
+    words = [line.split() for _, _, line in lines]
+    for (i, at, _), own, labels in zip(lines, words, field.decode([field.ids(w) for w in words])):
         if labels.any():
-            at = texts[i].index(line, starts.get(i, 0))
-            starts[i] = at
             spans[i] += _labelled_runs(texts[i], at, own, labels)
     return spans
 
