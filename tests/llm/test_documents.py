@@ -123,10 +123,19 @@ def test_lines(spark, empty):
 def test_line_bands_find_similar_lines():
     lines = [text(i, 40) for i in range(300)]
     changed = [line[:100] + "#" + line[101:] for line in lines]
-    a, b = (line_dedup.line_bands([t.encode() for t in x]) for x in (lines, changed))
+    a, b = (line_dedup.line_bands(x) for x in (lines, changed))
     assert (a == b).any(axis=1).mean() > 0.98 and (a[1:] == a[:-1]).any(axis=1).mean() == 0
 
 
+@pytest.mark.parametrize("letter", ["a", "ж"])
+def test_short_lines_with_one_changed_letter_are_alike(letter):
+    lines = [text(i, 20)[:48].replace("a", letter) for i in range(300)]
+    changed = [line[:24] + "#" + line[25:] for line in lines]
+    assert np.mean([line_dedup.similar_lines(*pair) for pair in zip(lines, changed)]) > 0.98
+    a, b = map(line_dedup.line_bands, (lines, changed))
+    assert (a == b).any(axis=1).mean() > 0.98
+
+
 def test_mixture_meets_its_targets(rows, empty):
     got = mixing.mixture_sizes(rows).toPandas()
     assert len(got) == 10 and (got.taken <= 2 * got["size"]).all() and mixing.mixture_sizes(empty).count() == 0

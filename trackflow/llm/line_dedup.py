@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from trackflow.llm.corpus import possibly_in, stored, text_or_empty
 from trackflow.llm.groups import similar_groups
 
-#: A shingle is this many successive bytes of the line's UTF-8 text: one 64-bit number.
-SHINGLE_BYTES = 8
+#: A shingle is this many successive characters. A line of 39 or more stays alike when one in it changes.
+SHINGLE_CHARS = 4
 SIMILARITY = 0.8
 #: Lines at 0.8 share a band with odds of 99.5 %.
 BANDS, HASHES_PER_BAND = 10, 4
 FACTORS = np.random.default_rng(23).integers(1 << 31, size=(BANDS, HASHES_PER_BAND), dtype=np.uint32) * 2 + 1
-#: Lines are hashed in stretches of about this many bytes, which fit a processor's cache.
+#: Lines are hashed in stretches of about this many characters, which fit a processor's cache.
 STRETCH = 1 << 15
 
 
@@ -32,16 +32,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def byte_runs(data: bytes) -> np.ndarray:
-    """Every SHINGLE_BYTES successive bytes as a number; shorter data is filled up with zero bytes."""
-    data = data.ljust(SHINGLE_BYTES, b"\0")
-    runs = np.empty(len(data) - SHINGLE_BYTES + 1, np.uint64)
-    for first in range(min(SHINGLE_BYTES, len(runs))):
-        runs[first::SHINGLE_BYTES] = np.frombuffer(data, "<u8", (len(data) - first) // SHINGLE_BYTES, first)
-    return runs
+def char_runs(text: str) -> np.ndarray:
+    """Every SHINGLE_CHARS successive characters as a number; shorter text is filled up with zeros."""
+    codes = np.frombuffer(text.ljust(SHINGLE_CHARS, "\0").encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+    pairs = codes[:-1] << np.uint64(21) | codes[1:]
+    return _mixed(pairs[:-2] * np.uint64(0x9E3779B97F4A7C15) + pairs[2:])
 
 
-def line_bands(lines: list[bytes]) -> np.ndarray:
+def line_bands(lines: list[str]) -> np.ndarray:
     """Bucket numbers (lines, BANDS)."""
     out = np.empty((len(lines), BANDS), np.uint64)
     first = 0
@@ -50,12 +48,12 @@ def line_bands(lines: list[bytes]) -> np.ndarray:
         while last < len(lines) and (last == first or size < STRETCH):
             size += len(lines[last])
             last += 1
-        padded = [line.ljust(SHINGLE_BYTES, b"\0") for line in lines[first:last]]
+        padded = [line.ljust(SHINGLE_CHARS, "\0") for line in lines[first:last]]
         ends = np.cumsum([len(line) for line in padded])
         starts = np.r_[0, ends[:-1]]
-        values = (_mixed(byte_runs(b"".join(padded))) >> np.uint64(32)).astype(np.uint32)
+        values = (char_runs("".join(padded)) >> np.uint64(32)).astype(np.uint32)
         # Every second stretch of values spans two lines and is left out.
-        edges = np.column_stack([starts, ends - SHINGLE_BYTES + 1]).ravel()[:-1]
+        edges = np.column_stack([starts, ends - SHINGLE_CHARS + 1]).ravel()[:-1]
         for band in range(BANDS):
             joined = np.full(last - first, band, np.uint64)
             for factor in FACTORS[band]:
@@ -67,7 +65,7 @@ def line_bands(lines: list[bytes]) -> np.ndarray:
 
 def line_shingles(line: str) -> np.ndarray:
     """The line's different shingles, in order of their numbers."""
-    return np.unique(byte_runs(line.encode("utf-8", "replace")))
+    return np.unique(char_runs(line))
 
 
 def similar_lines(a: str, b: str) -> bool:
@@ -91,7 +89,7 @@ def _banded(documents: DataFrame) -> DataFrame:
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places = np.unique(batch.column("key").to_numpy(), return_index=True)
-            lines = [t.encode("utf-8", "replace") for t in batch.column("line").take(pa.array(places)).to_pylist()]
+            lines = batch.column("line").take(pa.array(places)).to_pylist()
             yield pa.RecordBatch.from_arrays([pa.array(line_bands(lines).ravel()), pa.array(np.repeat(keys, BANDS))], names=["bucket", "key"])
 
     return documents.select("key", "line").mapInArrow(band, "bucket long, key long")
