@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.llm import (fingerprints, language_model, line_dedup, mixing, near_duplicates, packing, personal_data, quality,
-                           vector_search)
+from trackflow.llm import (fill_in_middle, fingerprints, language_model, line_dedup, mixing, near_duplicates, packing,
+                           personal_data, quality, secrets, vector_search)
 from trackflow.llm.corpus import table
 
 GOOD_QUALITY = 0.7
@@ -59,3 +59,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     return packing.piece_checksums(table(spark, root, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    return fill_in_middle.rearrangement_digest(table(spark, root, "documents"))
+
+
+def secret_places(spark: SparkSession, root: str) -> DataFrame:
+    return secrets.secrets_digest(table(spark, root, "documents"))
