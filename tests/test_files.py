@@ -1,3 +1,8 @@
+import math
+
+import pytest
+from pyspark.errors import AnalysisException, ArithmeticException
+
 from trackflow.sources import files
 from trackflow.sources.workspace import new_run_dir
 
@@ -16,10 +21,10 @@ def test_csv_roundtrip_keeps_awkward_titles(spark):
 def test_keyed_json_roundtrip_keeps_nulls(spark):
     path = new_run_dir(spark, "test_keyed")
     df = spark.createDataFrame(AWKWARD, "id string, title string")
-    assert files.write_keyed_json(df, path, shard_rows=3) == 4
+    assert files.write_keyed_json(df, path, shard_rows=3) == math.ceil(len(AWKWARD) / 3)
     back = files.read_keyed_json(spark, path).collect()
     assert sorted(map(tuple, back)) == sorted(AWKWARD)
-    assert files.read_text_docs(spark, path).count() == 4
+    assert files.read_text_docs(spark, path).count() == math.ceil(len(AWKWARD) / 3)
 
 
 def test_json_arrays_roundtrip(spark):
@@ -48,10 +53,18 @@ def test_snapshot_replaces_a_date_that_has_no_rows_now(spark):
     assert [tuple(r) for r in files.read_snapshot(spark, path, "v string, ds string").collect()] == [("a", "20260201")]
 
 
-def test_sinks_never_replace_existing_data_unless_asked(spark):
-    import pytest
-    from pyspark.errors import AnalysisException
+def test_a_stopped_snapshot_write_leaves_the_old_rows(spark):
+    path = new_run_dir(spark, "test_snapshot_stopped")
+    schema = "v int, ds string"
+    files.write_snapshot(spark.createDataFrame([(1, "20260201")], schema), path)
+    failing = spark.createDataFrame([(1, "20260201"), (0, "20260201")], schema).selectExpr("cast(1 / v as int) v", "ds")
+    with pytest.raises(ArithmeticException):
+        files.write_snapshot(failing, path, replace=True, values=["20260201"])
+    assert [r.v for r in files.read_snapshot(spark, path, schema).collect()] == [1]
+    assert files.read_snapshot(spark, path, schema, "20260202").count() == 0
 
+
+def test_sinks_never_replace_existing_data_unless_asked(spark):
     path = new_run_dir(spark, "test_no_replace")
     df = spark.createDataFrame([("a", "x")], "id string, title string")
     files.write_json_lines(df, f"{path}/jl")

@@ -24,7 +24,10 @@ PAGE_DOC = (
 )
 
 PAGE_KEY = ["playlist_id", "page", "fetched_at"]
+PAGE_KEY_SCHEMA = "playlist_id string, page int, fetched_at timestamp"
 CRAWL_ORDER = ["fetched_at", "list_rank", "page", "item_pos"]
+# A write's place among stored titles (src 0, by time saved and position) and crawl writes (src 1).
+CRAWL_PLACE = "struct<src:int,fetched_at:timestamp,list_rank:bigint,page:int,item_pos:int>"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -100,23 +103,26 @@ def last_write_wins(writes: DataFrame) -> DataFrame:
                   .agg(F.max_by("title", crawl_order()).alias("title")))
 
 
-def merge_into_catalogue(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """Upsert crawl writes into a stored catalogue: new ids are added, written ids take their
-    last written title, other stored ids keep theirs; nothing is deleted.
+def with_stored_order(stored: DataFrame) -> DataFrame:
+    """Stored entries (id, title, seq, pos) with their place before all crawl writes, as ``o``."""
+    return stored.select("id", "title", F.struct(
+        F.lit(0).alias("src"), F.col("seq").cast("timestamp").alias("fetched_at"), F.lit(None).cast("bigint").alias("list_rank"),
+        F.lit(None).cast("int").alias("page"), F.col("pos").cast("int").alias("item_pos")).alias("o"))
 
-    Both sides go through one aggregation keyed on id; a crawl write always outranks the stored
-    row. Returns (id, title, origin) with origin 'crawl' or 'stored'.
+
+def merge_into_catalogue(stored: DataFrame, writes: DataFrame | None) -> DataFrame:
+    """Upsert crawl writes into a stored catalogue (id, title, o): new ids are added, written ids take
+    the title last written in crawl order, other stored ids keep theirs; nothing is deleted.
+
+    Both sides go through one aggregation keyed on id. Returns (id, title, o, origin) with the place
+    ``o`` of the write that gave the title, and origin 'crawl' or 'stored'.
     """
-    s = stored.select(
-        F.col("id"), F.col("title"),
-        F.struct(F.lit(0).alias("src"), F.col("seq").cast("timestamp").alias("fetched_at"),
-                 F.lit(None).cast("bigint").alias("list_rank"), F.lit(None).cast("int").alias("page"),
-                 F.col("pos").cast("int").alias("item_pos")).alias("o"))
-    w = writes.select(F.col("track_id").alias("id"), F.col("title"), crawl_order(1).alias("o"))
-    return (s.unionByName(w).groupBy("id")
-             .agg(F.max_by(F.struct("title", F.col("o.src").alias("src")), F.col("o")).alias("w"))
-             .select("id", F.col("w.title").alias("title"),
-                     F.when(F.col("w.src") == 1, "crawl").otherwise("stored").alias("origin")))
+    rows = stored.select("id", "title", "o")
+    if writes is not None:
+        rows = rows.unionByName(writes.select(F.col("track_id").alias("id"), F.col("title"), crawl_order(1).alias("o")))
+    return (rows.groupBy("id")
+             .agg(F.max_by(F.struct("title", "o"), F.col("o")).alias("w"))
+             .select("id", "w.title", "w.o", F.when(F.col("w.o.src") == 1, "crawl").otherwise("stored").alias("origin")))
 
 
 def title_changes(writes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

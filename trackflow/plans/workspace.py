@@ -16,16 +16,33 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.operators.crawl import CRAWL_PLACE
 from trackflow.sources.workspace import new_run_dir
 
 CATALOGUE_SCHEMA = "id string, title string"
-LOG_SCHEMA = "ds string, version string, committed_at timestamp"
+# A version also has the place in crawl order of the write that gave each title.
+VERSION_SCHEMA = f"{CATALOGUE_SCHEMA}, o {CRAWL_PLACE}"
+LOG_SCHEMA = "ds string, version string, previous string, committed_at timestamp"
 
 
 class StoppedRun(RuntimeError):
     """Raised when a run is stopped on purpose after one of its writes."""
 
 
+@dataclass
+class Version:
+    """A catalogue version: its folder, that of the version it was made from, and its run date."""
+
+    ds: str
+    path: str | None
+    previous: str | None = None
+
+    @property
+    def pages(self) -> str:
+        """Keys of the pages that this version applied."""
+        return self.path.replace("/catalog/versions/", "/catalog/pages/")
+
+
 @dataclass
 class Workspace:
     base: str
@@ -34,8 +51,9 @@ class Workspace:
     def fresh(cls, spark: SparkSession, job: str) -> "Workspace":
         return cls(new_run_dir(spark, job))
 
-    def new_version(self, ds: str) -> str:
-        return f"{self.base}/catalog/versions/ds={ds}/v={uuid.uuid4().hex}"
+    def new_version(self, spark: SparkSession, ds: str) -> Version:
+        """A folder for a version that follows the last one committed for ``ds`` or a date before."""
+        return Version(ds, f"{self.base}/catalog/versions/ds={ds}/v={uuid.uuid4().hex}", current_version(spark, self, ds))
 
     @property
     def version_log(self) -> str:
@@ -82,8 +100,8 @@ class Workspace:
         return f"{self.base}/models"
 
 
-def commit_version(spark: SparkSession, ws: Workspace, ds: str, version: str) -> None:
-    row = [(ds, version, datetime.now(timezone.utc))]
+def commit_version(spark: SparkSession, ws: Workspace, version: Version) -> None:
+    row = [(version.ds, version.path, version.previous, datetime.now(timezone.utc))]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(ws.version_log)
 
 
@@ -96,20 +114,36 @@ def _log(spark: SparkSession, path: str) -> list:
         raise
 
 
-def current_version(spark: SparkSession, ws: Workspace) -> str | None:
-    rows = _log(spark, ws.version_log)
-    return rows[-1]["version"] if rows else None
+def committed_versions(spark: SparkSession, ws: Workspace) -> list[Version]:
+    """All committed versions, the last committed first."""
+    return [Version(r["ds"], r["version"], r["previous"]) for r in reversed(_log(spark, ws.version_log))]
+
+
+def current_version(spark: SparkSession, ws: Workspace, until: str = "99991231") -> str | None:
+    """The version last committed for the latest run date (up to ``until``)."""
+    return max((v for v in committed_versions(spark, ws) if v.ds <= until), key=lambda v: v.ds, default=Version("", None)).path
+
+
+def lineage(spark: SparkSession, ws: Workspace, path: str | None) -> list[Version]:
+    """The version at ``path`` and all those it was made from."""
+    versions = {v.path: v for v in committed_versions(spark, ws)} if path else {}
+    found = []
+    while path:
+        found.append(versions[path])
+        path = versions[path].previous
+    return found
 
 
 def read_catalogue(spark: SparkSession, version: str) -> DataFrame:
     return spark.read.schema(CATALOGUE_SCHEMA).parquet(version)
 
 
-def mark_done(spark: SparkSession, path: str, dates: list[str], what: str) -> None:
-    """Record ``dates`` as finished in one appended log file."""
+def mark_done(spark: SparkSession, path: str, dates: list[str], version: str) -> None:
+    """Record ``dates`` as finished with the catalogues in ``version``, in one appended log file."""
     now = datetime.now(timezone.utc)
-    spark.createDataFrame([(ds, what, now) for ds in dates], LOG_SCHEMA).coalesce(1).write.mode("append").json(path)
+    spark.createDataFrame([(ds, version, None, now) for ds in dates], LOG_SCHEMA).coalesce(1).write.mode("append").json(path)
 
 
-def done_dates(spark: SparkSession, path: str) -> set[str]:
-    return {r["ds"] for r in _log(spark, path)}
+def done_dates(spark: SparkSession, path: str) -> dict[str, str]:
+    """The finished dates, each with the folder of its last catalogue."""
+    return {r["ds"]: r["version"] for r in _log(spark, path)}

@@ -8,7 +8,11 @@ as one file holding one JSON document.
 from __future__ import annotations
 
 import math
+import re
+import uuid
 from collections.abc import Iterable
+from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,21 +138,36 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_snapshot(df: DataFrame, path: str, partition: str = "ds", replace: bool = False,
                    values: Iterable[str] = ()) -> None:
     """Write rows under one folder per ``partition`` value. With ``replace`` the values present are
-    rewritten whole and other values are left alone; otherwise rows are added beside what is there.
-    The partitions named in ``values`` are replaced even if ``df`` has no rows for them."""
-    for value in values:
-        df.limit(0).drop(partition).write.mode(_mode(replace)).parquet(f"{path}/{partition}={value}")
-    (df.write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition).parquet(path))
+    replaced whole and other values are left alone; otherwise rows are added beside what is there.
+    The values named in ``values`` are replaced even if ``df`` has no rows for them.
+
+    Every write goes to a new folder. All its values change in one step, when their entry in the
+    snapshot's log is written last: a stopped write leaves the old rows readable.
+    """
+    run = uuid.uuid4().hex
+    df.write.partitionBy(partition).parquet(f"{path}/run={run}")
+    written = df.sparkSession.read.schema(df.schema).parquet(f"{path}/run={run}").inputFiles()
+    present = {unquote(re.search(rf"/{partition}=([^/]*)/[^/]*$", name)[1]) for name in written}
+    entries = [(value, run if value in present else None, replace) for value in sorted(present | set(values))]
+    if entries:
+        (df.sparkSession.createDataFrame(entries, "value string, run string, replaces boolean")
+           .withColumn("at", F.lit(datetime.now(timezone.utc))).coalesce(1).write.mode("append").json(f"{path}/_log"))
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: str, ds: str | None = None,
+def read_snapshot(spark: SparkSession, path: str, schema: str, ds: str | Iterable[str] | None = None,
                   partition: str = "ds") -> DataFrame:
-    """Read a dated snapshot; with ``ds`` only that partition's folder is scanned."""
-    df = spark.read.schema(schema).parquet(path)
-    if ds is not None:
-        df = df.where(F.col(partition) == F.lit(ds))
-    return df
+    """Read a dated snapshot; with ``ds``, one date or several, only their folders are scanned."""
+    wanted = None if ds is None else {ds} if isinstance(ds, str) else set(ds)
+    folders: dict[str, list[str]] = {}
+    for entry in spark.read.schema("value string, run string, replaces boolean, at timestamp").json(f"{path}/_log").orderBy("at").collect():
+        if entry["replaces"]:
+            folders[entry["value"]] = []
+        if entry["run"]:
+            folders.setdefault(entry["value"], []).append(f"{path}/run={entry['run']}/{partition}={entry['value']}")
+    current = [folder for value, found in folders.items() if wanted is None or value in wanted for folder in found]
+    if not current:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*current).drop("run")
 
 
 def replace_external_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
