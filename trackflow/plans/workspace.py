@@ -66,6 +66,20 @@ class Workspace:
     def feature_snapshot(self) -> str:
         return f"{self.base}/raw/features"
 
+    @property
+    def fetched_pages(self) -> str:
+        """Responses of the playlist service, by run date."""
+        return f"{self.base}/raw/playlist_pages"
+
+    @property
+    def fetched_features(self) -> str:
+        """Documents made from the feature service's answers, by run date."""
+        return f"{self.base}/raw/feature_docs"
+
+    def answers(self, service: str) -> str:
+        """A folder for the answers to one round of requests."""
+        return f"{self.base}/raw/answers/{service}/{uuid.uuid4().hex}"
+
     @property
     def quarantine(self) -> str:
         return f"{self.base}/raw/quarantine"

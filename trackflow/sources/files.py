@@ -16,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 DEFAULT_SHARD_ROWS = 50_000
@@ -70,14 +71,18 @@ def write_keyed_json(df: DataFrame, path: str, key: str = "id", value: str = "ti
     With ``replace`` an existing folder at ``path`` is replaced. Returns the number of shards written.
     """
     shards = shard_count(df.count(), shard_rows)
+    _write_one_doc_per_file(keyed_documents(df, shards, key, value, value_is_json), path, replace)
+    return shards
+
+
+def keyed_documents(df: DataFrame, shards: int, key: str = "id", value: str = "title", value_is_json: bool = False) -> DataFrame:
+    """The rows as ``{key: value, ...}`` objects: one (shard, doc) row per shard that has any."""
     k = _json_string(key)
     v = F.coalesce(F.col(value), F.lit("null")) if value_is_json else _json_string(value)
     frag = F.concat(k, F.lit(":"), v)
-    docs = (df.select(_shard_of(F.col(key), shards).alias("shard"), frag.alias("frag"))
+    return (df.select(_shard_of(F.col(key), shards).alias("shard"), frag.alias("frag"))
               .groupBy("shard")
               .agg(F.concat(F.lit("{"), F.concat_ws(",", F.collect_list("frag")), F.lit("}")).alias("doc")))
-    _write_one_doc_per_file(docs, path, replace)
-    return shards
 
 
 def read_text_docs(spark: SparkSession, path: str) -> DataFrame:
@@ -167,7 +172,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: str, ds: str | Iterabl
     current = [folder for value, found in folders.items() if wanted is None or value in wanted for folder in found]
     if not current:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*current).drop("run")
+    return spark.read.schema(schema).option("basePath", path).parquet(*current).select(*StructType.fromDDL(schema).names)
 
 
 def replace_external_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
