@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from trackflow.operators import features
 from trackflow.plans import feature_reports
@@ -61,3 +62,18 @@ def test_payloads_are_json_text_even_when_strings(spark):
     assert [r.payload for r in features.doc_entries(docs.where("path = 'q'"), True).collect()] == ['"track"']
     flat = {r.entry_key: r.id for r in features.flatten_payloads(features.doc_entries(docs.where("path = 'p'"))).collect()}
     assert flat["k1"] == "k1" and flat["k7"] == "y"
+
+
+def test_payload_fields_are_listed_with_their_types(spark):
+    payloads = [
+        """{"a": 1, "b": "1", "c": null, "d": [1], "e": {"a": "in"}, "f": true, "g": "true", "h": 0.0}""",
+        """{"a": "x", "a": 2.5, "A": 1, "new": "{"}""",
+        """{"e": {"x": 1, "x": 2}, "b": "[1", "f": false, "a": -1e3, "d": [], "c": null, "z": "plain"}""",
+        "{}", '"text"', "7", None]
+    entries = spark.createDataFrame([("20260201", p) for p in payloads] + [("20260202", '{"a": []}'), ("20260203", "{}")], "ds string, payload string")
+    # Payloads reach the inventory as the documents' parser writes them, without white space.
+    compact = entries.withColumn("payload", F.regexp_replace("payload", "([:,]) ", "$1"))
+    got = {tuple(r) for r in features.payload_fields(compact).collect()}
+    first = {("a", "number", 3), ("b", "string", 2), ("c", "null", 2), ("d", "array", 2), ("e", "object", 2), ("f", "boolean", 2),
+             ("g", "string", 1), ("h", "number", 1), ("A", "number", 1), ("new", "string", 1), ("z", "string", 1)}
+    assert got == {("20260201", *f, 4) for f in first} | {("20260202", "a", "array", 1, 1)}

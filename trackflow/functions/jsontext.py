@@ -75,6 +75,29 @@ def member_json(member: Column, strings: Column) -> Column:
     return F.when(is_string, wrapped.substr(F.lit(2), F.length(wrapped) - 2)).otherwise(value)
 
 
+def member_types(text: Column) -> Column:
+    """Members of a JSON object as :func:`object_members` gives them, with the JSON type of the value
+    ('string', 'number', 'boolean', 'null', 'object' or 'array') in its place."""
+    def of_variant(value: Column) -> Column:
+        schema = F.schema_of_variant(value)
+        named = F.when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array")
+        return named.when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean").when(schema == "VOID", "null").otherwise("number")
+
+    def of_text(member: Column) -> Column:
+        value, name = member["value"], F.to_json(F.array(member["key"]))
+        quoted = F.contains(text, F.concat(name.substr(F.lit(2), F.length(name) - 2), F.lit(':"')))
+        return (F.when(value.isNull(), "null").when(quoted | ~value.rlike(_NOT_A_STRING), "string").when(value.startswith("{"), "object")
+                .when(value.startswith("["), "array").when(value.isin("true", "false"), "boolean").otherwise("number"))
+
+    def typed(i: Column, key: Column, kind: Column) -> Column:
+        return F.struct(i.cast("int").alias("pos"), key.alias("key"), kind.alias("value"))
+
+    variants = F.map_entries(parse_object(text, "map<string,variant>"))
+    # An object inside with a repeated name has no variant; the values' text then tells their types.
+    return F.coalesce(F.transform(variants, lambda e, i: typed(i, e["key"], of_variant(e["value"]))),
+                      F.transform(object_members(text), lambda m: typed(m["pos"], m["key"], of_text(m))))
+
+
 def sorted_by_key(members: Column) -> Column:
     """Members ordered by (key, pos); the input of :func:`last_occurrence`."""
     return F.array_sort(

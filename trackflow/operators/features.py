@@ -7,10 +7,11 @@ the row, and only then exploded into entry rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackflow.functions.jsontext import has_member, member_json, object_members, root_problem, string_members, with_resolved_members
+from trackflow.functions.jsontext import (has_member, last_occurrence, member_json, member_types, object_members, root_problem,
+                                           sorted_by_key, string_members, with_resolved_members)
 from trackflow.functions.vocab import FEATURE_TYPES, FEATURES
 
 PAYLOAD_SCHEMA = ", ".join([f"`{n}` {t}" for n, t in FEATURE_TYPES] + ["`id` string"])
@@ -61,6 +62,19 @@ def snapshot_rows(docs: DataFrame) -> DataFrame:
     return e.select("track_id", F.col("payload").isNotNull().alias("has_features"), "payload", "ds")
 
 
+def payload_fields(entries: DataFrame) -> DataFrame:
+    """``(ds, field, json_type, payloads, total)``: the payloads of a date that have a field with a value
+    of that type, out of all its payloads. A name repeated in a payload counts by its last value."""
+    payloads = entries.where(F.col("payload").startswith("{"))
+    fields = last_occurrence(F.col("fields"))
+    # One row without field per payload counts the payloads themselves.
+    rows = payloads.select("ds", sorted_by_key(member_types(F.col("payload"))).alias("fields")).select(
+        "ds", F.explode(F.concat(F.array(F.lit(None).cast("struct<key:string,pos:int,value:string>")), fields)).alias("f"))
+    counts = rows.groupBy("ds", F.col("f.key").alias("field"), F.col("f.value").alias("json_type")).agg(F.count("*").alias("payloads"))
+    total = F.max(F.when(F.col("field").isNull(), F.col("payloads"))).over(Window.partitionBy("ds"))
+    return counts.withColumn("total", total).where(F.col("field").isNotNull())
+
+
 def flatten_payloads(entries: DataFrame, carry: tuple[str, ...] = ("ds",)) -> DataFrame:
     """Typed rows of the non-null payloads: entry_key, id, and the thirteen feature fields, after
     those of the ``carry`` columns that the entries have.

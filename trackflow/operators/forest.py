@@ -7,16 +7,16 @@ the largest total wins (totals within 1e-9 tie and go to the lower class index).
 
 Scoring compiles one model into flat per-node arrays (one slot per node) and walks every tree
 for a whole Arrow batch at once with vectorised numpy: only the feature columns cross to Python,
-and choosing the winner, decoding and joining stay in the JVM. Only the model's nodes pass through
-the driver, and their number is checked first.
+and choosing the winner, decoding and joining stay in the JVM. The model's nodes pass through the
+driver, some trees at a time; a large forest is scored in several parts whose totals are added up.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from trackflow.functions.vocab import GENRES, MODEL_FEATURES, genre_name
 
 TIE_TOLERANCE = 1e-9
-MAX_MODEL_NODES = 2_000_000
+# Nodes that are compiled into one part; only a single larger tree exceeds it.
+PART_NODES = 2_000_000
 PROBLEM_SCHEMA = "model_id string, tree_id int, node_id int, problem string"
 NODE_COLUMNS = ["model_id", "tree_id", "node_id", "feature", "threshold", "left_id", "right_id", "class_weights"]
 
@@ -125,10 +126,12 @@ class CompiledForest:
     leaf_probs: list[list[float] | None]
     depth: int
     n_classes: int = len(GENRES)
+    others: list["CompiledForest"] = field(default_factory=list)
 
     @property
-    def trees(self) -> int:
-        return len(self.roots)
+    def parts(self) -> list["CompiledForest"]:
+        """This part and those with the forest's other trees."""
+        return [self, *self.others]
 
     @cached_property
     def arrays(self) -> tuple[np.ndarray, ...]:
@@ -144,14 +147,25 @@ class InvalidModelError(ValueError):
     pass
 
 
-def compile_forest(forest: DataFrame, model_id: str, max_nodes: int = MAX_MODEL_NODES) -> CompiledForest:
+def compile_forest(forest: DataFrame, model_id: str, part_nodes: int = PART_NODES) -> CompiledForest:
     """Check model ``model_id`` and compile it; raises :class:`InvalidModelError` on any problem."""
     nodes = forest.where(F.col("model_id") == F.lit(model_id)).select(*NODE_COLUMNS)
-    n = nodes.count()
-    if n == 0:
+    sizes = {r["tree_id"]: r["count"] for r in nodes.groupBy("tree_id").count().orderBy("tree_id").collect()}
+    if not sizes:
         raise InvalidModelError(f"model {model_id!r} has no nodes")
-    if n > max_nodes:
-        raise InvalidModelError(f"model {model_id!r} has {n} nodes, more than the {max_nodes} allowed")
+    groups, room = [], 0
+    for tree_id, size in sizes.items():
+        if size > room:
+            groups.append([])
+            room = part_nodes
+        groups[-1].append(tree_id)
+        room -= size
+    first, *others = [_compile_trees(nodes if len(groups) == 1 else nodes.where(F.col("tree_id").isin(trees)), model_id) for trees in groups]
+    first.others = others
+    return first
+
+
+def _compile_trees(nodes: DataFrame, model_id: str) -> CompiledForest:
     pdf = nodes.toPandas().drop_duplicates(subset=["tree_id", "node_id"]).sort_values(["tree_id", "node_id"])
     problems, depth = [], 0
     for tree_id, tree in pdf.groupby("tree_id", sort=True):
@@ -202,18 +216,26 @@ def _walk(model: CompiledForest, x: np.ndarray) -> np.ndarray:
     return totals
 
 
-def class_totals(model: CompiledForest, inputs: list[Column]) -> Column:
-    """Soft-vote totals per class, computed in Arrow batches; ``inputs`` follow ``model.features``.
+def class_totals(model: CompiledForest) -> Column:
+    """Soft-vote totals per class, computed in Arrow batches from the model's features, bound by name.
 
-    Only the feature columns travel to Python; the model travels once with the function.
+    Only the feature columns travel to Python; each part of the model travels once with its function.
     """
+    found = [_part_totals(part)(F.lit(0), *feature_inputs(part)) for part in model.parts]
+    return reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), found)
 
+
+def _part_totals(part: CompiledForest):
     @F.pandas_udf("array<double>")
-    def totals(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=np.float64, na_value=np.nan) for c in cols])
-        return pd.Series(list(_walk(model, x)))
+    def totals(rows: pd.Series, *columns: pd.Series) -> pd.Series:
+        return pd.Series(list(_walk(part, _values(columns, len(rows)))))
+
+    return totals
 
-    return totals(*inputs)
+
+def _values(columns: Iterable[pd.Series], rows: int) -> np.ndarray:
+    """Feature columns as a matrix of doubles."""
+    return np.column_stack([np.zeros((rows, 0)), *[c.to_numpy(dtype=np.float64, na_value=np.nan) for c in columns]])
 
 
 def feature_inputs(model: CompiledForest) -> list[Column]:
@@ -221,6 +243,63 @@ def feature_inputs(model: CompiledForest) -> list[Column]:
     return [F.col(f).cast("double") for f in model.features]
 
 
+OVER_SCHEMA = "prediction int, predictions array<int>, lowest double, highest double"
+#: Rows that are scored over all values at once.
+OVER_ROWS = 1000
+
+
+def _walk_over(part: CompiledForest, x: np.ndarray, feature: str, values: np.ndarray) -> np.ndarray:
+    """Class totals (rows, values, classes) of one part at every one of the ascending ``values``.
+
+    All values walk down a tree together, and part only at splits on ``feature``.
+    """
+    fidx, thr, left, right, probs = part.arrays
+    varied = part.features.index(feature) if feature in part.features else -2
+    steps = np.zeros((len(x), len(values) + 1, part.n_classes))
+    for root in part.roots:
+        row, node = np.arange(len(x)), np.full(len(x), root, np.int64)
+        low, high = np.zeros(len(x), np.int64), np.full(len(x), len(values), np.int64)  # the values that came here
+        while len(row):
+            leaf = fidx[node] < 0
+            np.add.at(steps, (row[leaf], low[leaf]), probs[node[leaf]])
+            np.add.at(steps, (row[leaf], high[leaf]), -probs[node[leaf]])
+            row, node, low, high = row[~leaf], node[~leaf], low[~leaf], high[~leaf]
+            parting = fidx[node] == varied
+            goes_left = x[row, np.where(parting, 0, fidx[node])] <= thr[node]
+            border = np.where(parting, np.searchsorted(values, thr[node], side="right"), np.where(goes_left, len(values), 0))
+            ends, starts = np.minimum(high, border), np.maximum(low, border)
+            to_left, to_right = low < ends, starts < high
+            row, node, low, high = (np.concatenate(pair) for pair in (
+                (row[to_left], row[to_right]), (left[node[to_left]], right[node[to_right]]), (low[to_left], starts[to_right]), (ends[to_left], high[to_right])))
+    return steps.cumsum(axis=1)[:, :-1]
+
+
+def score_over(df: DataFrame, model: CompiledForest, feature: str, values: Iterable[float], usual: float) -> DataFrame:
+    """Score every row at each of the ascending ``values`` of ``feature``, whatever the row has there.
+
+    Adds ``over``: the prediction at the ``usual`` value, all different predictions, and the lowest and
+    highest total that the usual prediction reaches.
+    """
+    values = np.array(list(values), np.float64)
+    at_usual = int(np.flatnonzero(values == usual)[0])
+    names = sorted({f for part in model.parts for f in part.features} - {feature}, key=MODEL_FEATURES.index)
+
+    @F.pandas_udf(OVER_SCHEMA)
+    def over(all_rows: pd.Series, *columns: pd.Series) -> pd.DataFrame:
+        by_name = dict(zip(names, columns))
+        found = []
+        for first in range(0, len(all_rows), OVER_ROWS):
+            rows = min(OVER_ROWS, len(all_rows) - first)
+            here = {name: column.iloc[first:first + rows] for name, column in by_name.items()} | {feature: pd.Series(np.zeros(rows))}
+            totals = sum(_walk_over(part, _values([here[f] for f in part.features], rows), feature, values) for part in model.parts)
+            best = (totals >= totals.max(axis=2, keepdims=True) - TIE_TOLERANCE).argmax(axis=2)
+            usually = totals[np.arange(rows), :, best[:, at_usual]]
+            found += zip(best[:, at_usual], map(np.unique, best), usually.min(axis=1), usually.max(axis=1))
+        return pd.DataFrame(found, columns=["prediction", "predictions", "lowest", "highest"])
+
+    return df.withColumn("over", over(F.lit(0), *[F.col(name).cast("double") for name in names]))
+
+
 def _first_at_least(totals: Column, bound: Column, skip: Column | None = None) -> Column:
     flags = F.transform(totals, lambda t, i: (t >= bound) & (F.lit(True) if skip is None else i != skip))
     return (F.array_position(flags, True) - 1).cast("int")
@@ -231,10 +310,10 @@ def score(df: DataFrame, model: CompiledForest, with_runner_up: bool = False) ->
 
     Inputs must be non-null; callers drop or report rows with missing features first.
     """
-    missing = [f for f in model.features if f not in df.columns]
+    missing = [f for part in model.parts for f in part.features if f not in df.columns]
     if missing:
         raise ValueError(f"input lacks model features {missing}")
-    scored = df.withColumn("totals", class_totals(model, feature_inputs(model)))
+    scored = df.withColumn("totals", class_totals(model))
     best = F.array_max("totals")
     scored = scored.withColumn("prediction", _first_at_least(F.col("totals"), best - TIE_TOLERANCE))
     scored = scored.withColumn("score", F.element_at("totals", F.col("prediction") + 1))

@@ -7,23 +7,28 @@ job uses, so a retrained model drops in for the production one.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions.vocab import FEATURES, GENRES
 
 
+def fit_pipeline(examples: DataFrame, label: str = "label", features: list[str] = FEATURES, trees: int = 40,
+                 depth: int = 8, seed: int = 7) -> PipelineModel:
+    """Fit an MLlib random forest that reads the named feature columns itself, ready to be saved for other jobs."""
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="features", labelCol="label",
+                                    featureSubsetStrategy="sqrt", subsamplingRate=1.0, minInstancesPerNode=2)
+    rows = examples.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("label"))
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), forest]).fit(rows)
+
+
 def fit_forest(examples: DataFrame, label: str = "label", features: list[str] = FEATURES, trees: int = 40,
-               depth: int = 8, seed: int = 7):
-    """Fit an MLlib random forest on the named double feature columns."""
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import VectorAssembler
-
-    x = VectorAssembler(inputCols=features, outputCol="features").transform(
-        examples.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("label")))
-    rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="features", labelCol="label",
-                                featureSubsetStrategy="sqrt", subsamplingRate=1.0, minInstancesPerNode=2)
-    return rf.fit(x)
+               depth: int = 8, seed: int = 7) -> RandomForestClassificationModel:
+    """The forest alone of :func:`fit_pipeline`."""
+    return fit_pipeline(examples, label, features, trees, depth, seed).stages[-1]
 
 
 def forest_to_nodes(spark: SparkSession, model, path: str, model_id: str, features: list[str] = FEATURES,
