@@ -35,10 +35,9 @@ def parse_object(text: Column, schema: str) -> Column:
 
 def root_problem(text: Column) -> Column:
     """'not_json', 'not_object' or null (a JSON object, white space around it allowed)."""
-    as_values = F.from_json(_wrapped(text), "array<string>", STRICT)
-    valid = F.coalesce(F.size(as_values) == 2, F.lit(False))
-    is_object = valid & parse_object(text, "map<string,string>").isNotNull()
-    return F.when(~valid, F.lit("not_json")).when(~is_object, F.lit("not_object"))
+    # Only what isn't an object, which is rare, is parsed a second time.
+    valid = F.size(F.from_json(_wrapped(text), "array<string>", STRICT)) == 2
+    return F.when(parse_object(text, "map<string,string>").isNull(), F.when(valid, "not_object").otherwise("not_json"))
 
 
 def object_members(text: Column) -> Column:

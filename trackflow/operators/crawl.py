@@ -40,13 +40,23 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                  .withColumn("malformed", ok & F.col("doc").isNull()))
 
 
-def valid_pages(pages: DataFrame, until: datetime | None = None, since: datetime | None = None) -> DataFrame:
-    """Parsed pages that were fetched successfully, optionally within [since, until)."""
+def parsed_pages(pages: DataFrame, until: datetime | None = None, since: datetime | None = None) -> DataFrame:
+    """Fetched pages, optionally within [since, until), with their ``doc``: null, and so without items,
+    when the body is no JSON object.
+
+    Spark moves a filter on a parsed value into the scan and parses there once more, in as few tasks as
+    the file has row groups. Steps that read items need no such filter.
+    """
     if until is not None:
         pages = pages.where(F.col("fetched_at") < F.lit(until))
     if since is not None:
         pages = pages.where(F.col("fetched_at") >= F.lit(since))
-    return parse_pages(pages.where(F.col("http_status") == 200)).where("valid")
+    return parse_pages(pages.where(F.col("http_status") == 200))
+
+
+def valid_pages(pages: DataFrame) -> DataFrame:
+    """Parsed pages whose body is a JSON object."""
+    return parsed_pages(pages).where("valid")
 
 
 def listed(pages: DataFrame, playlists: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def listed(pages: DataFrame, playlists: DataFrame) -> DataFrame:
 def explode_items(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of ``doc.items`` with its 0-based ``item_pos`` (dropped elements count)."""
     keep = keep if keep is not None else [c for c in parsed.columns if c not in ("doc", "body", "valid", "malformed")]
-    return (parsed.select(*keep, F.posexplode(F.col("doc.items")).alias("item_pos", "item"))
+    return (parsed.select(*keep, F.posexplode_outer(F.col("doc.items")).alias("item_pos", "item")).where("item_pos is not null")
                   .withColumn("item_pos", F.col("item_pos").cast("int")))
 
 
@@ -75,13 +85,13 @@ def listed_tracks(items: DataFrame) -> DataFrame:
 def crawl_writes(pages: DataFrame, playlists: DataFrame, until: datetime | None = None,
                  since: datetime | None = None, with_artists: bool = False) -> DataFrame:
     """Every title write of the crawl: (playlist_id, page, fetched_at, list_rank, item_pos, track_id, title)."""
-    vp = valid_pages(pages.drop("valid", "malformed"), until, since)
+    vp = parsed_pages(pages.drop("valid", "malformed"), until, since)
     return writes_of_parsed(vp, playlists, with_artists)
 
 
 def writes_of_parsed(parsed: DataFrame, playlists: DataFrame, with_artists: bool = False) -> DataFrame:
     """The title writes of pages already run through :func:`parse_pages` (invalid ones give none)."""
-    vp = listed(parsed.where("valid"), playlists)
+    vp = listed(parsed, playlists)
     items = explode_items(vp, ["playlist_id", "page", "fetched_at", "list_rank"])
     cols = ["playlist_id", "page", "fetched_at", "list_rank", "item_pos", "track_id", "title"]
     if with_artists:
@@ -155,16 +165,16 @@ def current_contents(pages: DataFrame, playlists: DataFrame) -> DataFrame:
     Each page row is first reduced to a compact (track_id, title) array, then ``max_by`` over
     fetched_at picks the latest copy per page with a partial aggregation.
     """
-    vp = listed(valid_pages(pages), playlists)
+    vp = listed(parsed_pages(pages), playlists)
     compact = F.transform(F.col("doc.items"), lambda x: F.struct(x["track"]["id"].alias("track_id"),
                                                                   x["track"]["name"].alias("title"),
                                                                   x["track"].isNull().alias("no_track")))
-    latest = (vp.select("playlist_id", "page", "fetched_at", compact.alias("items"))
+    latest = (vp.select("playlist_id", "page", "fetched_at", "valid", compact.alias("items"))
                 .groupBy("playlist_id", "page")
-                .agg(F.max_by(F.struct("fetched_at", "items"), "fetched_at").alias("w")))
+                .agg(F.max_by(F.struct("fetched_at", "items"), F.when(F.col("valid"), F.col("fetched_at"))).alias("w")))
     return (latest.select("playlist_id", "page", F.col("w.fetched_at").alias("fetched_at"),
-                          F.posexplode("w.items").alias("item_pos", "it"))
-                  .where(~F.col("it.no_track") & F.col("it.track_id").isNotNull())
+                          F.posexplode_outer("w.items").alias("item_pos", "it"))
+                  .where(F.col("item_pos").isNotNull() & ~F.col("it.no_track") & F.col("it.track_id").isNotNull())
                   .select("playlist_id", "page", F.col("item_pos").cast("int").alias("item_pos"),
                           F.col("it.track_id").alias("track_id"), F.col("it.title").alias("title"),
                           "fetched_at"))

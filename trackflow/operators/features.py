@@ -43,7 +43,8 @@ def doc_entries(docs: DataFrame, resolve: bool = False) -> DataFrame:
 
     ``payload`` is the member's JSON text. With ``resolve`` a key repeated in one document keeps only
     its last occurrence.
-    Non-object bodies give no rows.
+    Non-object bodies give no rows. (Empty rows are dropped after the outer explode: an inner one makes
+    Spark test the parsed array in the scan, where it is parsed a second time.)
     """
     keep = [c for c in ("path", "ds", "run_id", "written_at") if c in docs.columns]
     docs = docs.select(*keep, "body", string_members(F.col("body")).alias("strings"))
@@ -51,7 +52,7 @@ def doc_entries(docs: DataFrame, resolve: bool = False) -> DataFrame:
         docs = with_resolved_members(docs, "body", "members")
     else:
         docs = docs.withColumn("members", object_members(F.col("body")))
-    return (docs.select(*keep, "strings", F.explode("members").alias("m"))
+    return (docs.select(*keep, "strings", F.explode_outer("members").alias("m")).where("m is not null")
                 .select(*keep, F.col("m.pos").alias("pos"), F.col("m.key").alias("track_id"),
                         member_json(F.col("m"), F.col("strings")).alias("payload")))
 
@@ -69,7 +70,7 @@ def payload_fields(entries: DataFrame) -> DataFrame:
     fields = last_occurrence(F.col("fields"))
     # One row without field per payload counts the payloads themselves.
     rows = payloads.select("ds", sorted_by_key(member_types(F.col("payload"))).alias("fields")).select(
-        "ds", F.explode(F.concat(F.array(F.lit(None).cast("struct<key:string,pos:int,value:string>")), fields)).alias("f"))
+        "ds", F.explode_outer(F.concat(F.array(F.lit(None).cast("struct<key:string,pos:int,value:string>")), fields)).alias("f"))
     counts = rows.groupBy("ds", F.col("f.key").alias("field"), F.col("f.value").alias("json_type")).agg(F.count("*").alias("payloads"))
     total = F.max(F.when(F.col("field").isNull(), F.col("payloads"))).over(Window.partitionBy("ds"))
     return counts.withColumn("total", total).where(F.col("field").isNotNull())

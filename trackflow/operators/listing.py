@@ -38,9 +38,9 @@ def listed_together(contents: DataFrame, k: int = 10) -> DataFrame:
         "playlist_id", F.pmod(F.xxhash64("track_id"), "blocks").cast("int").alias("block"), "track_id", "lists", "longest")
     others = rows.select("playlist_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                          F.col("track_id").alias("other_id"), F.col("lists").alias("other_lists"))
-    met = (asking.join(others, ["playlist_id", "block"]).where("track_id != other_id").groupBy("track_id", "other_id")
-           .agg(F.count("*").alias("met"), F.first("lists").alias("lists"), F.first("other_lists").alias("other_lists"),
-                F.first("longest").alias("longest")))
+    # The tracks determine the other columns; as keys they leave a plain count, which needs no sort.
+    met = (asking.join(others, ["playlist_id", "block"]).where("track_id != other_id")
+           .groupBy("track_id", "other_id", "lists", "other_lists", "longest").agg(F.count("*").alias("met")))
     on_longest = contents.select(F.col("playlist_id").alias("longest"), F.col("track_id").alias("other_id"), F.lit(1).alias("also"))
     shared = F.col("met") + F.coalesce("also", F.lit(0))
     pairs = met.join(on_longest, ["longest", "other_id"], "left").withColumn("shared", shared).where("shared > 1").select(

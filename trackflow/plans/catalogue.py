@@ -32,7 +32,7 @@ def stored_entries(catalog_docs: DataFrame) -> DataFrame:
     """Entries of stored catalogue documents, a key repeated in one body resolved to its last
     occurrence: (id, title, seq, pos) where seq/pos order entries for the merge."""
     resolved = with_resolved_members(catalog_docs.select("saved_at", "body"), "body", "members")
-    return (resolved.select("saved_at", F.explode("members").alias("m"))
+    return (resolved.select("saved_at", F.explode_outer("members").alias("m")).where("m is not null")
                         .select(F.col("m.key").alias("id"), F.col("m.value").alias("title"),
                                 F.col("saved_at").alias("seq"), F.col("m.pos").alias("pos")))
 

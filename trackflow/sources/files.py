@@ -96,7 +96,7 @@ def read_keyed_json(spark: SparkSession, path: str, key: str = "id", value: str
     from trackflow.functions.jsontext import with_resolved_members
 
     docs = with_resolved_members(read_text_docs(spark, path), "body", "members")
-    return (docs.select(F.explode("members").alias("m"))
+    return (docs.select(F.explode_outer("members").alias("m")).where("m is not null")
                 .select(F.col("m.key").alias(key), F.col("m.value").alias(value)))
 
 
