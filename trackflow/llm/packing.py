@@ -13,10 +13,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,48 +28,23 @@ STEP_TOKENS = 1 << 16
 END_ID = 1
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids each worker remembers.
-CACHED_WORDS = 300_000
-LONGEST_CACHED = 40
 DOCUMENTS_AT_ONCE = 1000
 
 PIECES = {"start": "long", "length": "long", "ids": "binary", "doc_tokens": "long", "sequence_id": "long",
           "offset": "long", "context": "int", "step_id": "long"}
 
 
-class WordCachingTokenizer:
-    """Byte-level BPE that looks up frequent words instead of encoding them again.
-
-    A single space between two visible characters always starts a new pre-token, so texts can be
-    encoded word by word. Texts with other white space beside a space are encoded whole.
-    """
-
-    spaces = re.compile(r"\s | \s")
+class Tokenizer:
+    """Byte-level BPE with the vocabulary in ``folder``."""
 
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode_text = tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _units(self, text: str) -> list[str]:
-        if self.spaces.search(text):
-            return [text]
-        first, *others = text.split(" ")
-        return [first, *(" " + word for word in others)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, closed by ``END_ID``."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        units = [self._units(text) for text in texts]
-        new = list(dict.fromkeys(u for text in units for u in text if u not in self.known))
-        self.known.update(zip(new, map(tuple, map(self.encode_text, new))))
-        ids = [np.fromiter(chain(chain.from_iterable(map(self.known.__getitem__, text)), (END_ID,)), "<u4") for text in units]
-        for unit in new:
-            if len(unit) > LONGEST_CACHED:
-                del self.known[unit]
-        return ids
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of the text, closed by ``END_ID``."""
+        return np.array([*self.encoding.encode_ordinary(text), END_ID], "<u4")
 
 
 class Packer:
@@ -129,12 +102,12 @@ def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachingTokenizer(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        tokenizer = Tokenizer(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         packer = Packer(TaskContext.get().partitionId() << 33)
         for batch in batches:
             for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 rows = batch.slice(first, DOCUMENTS_AT_ONCE)
-                ids = tokenizer.encode([t or "" for t in rows.column("text").to_pylist()])
+                ids = [tokenizer.encode(t or "") for t in rows.column("text").to_pylist()]
                 document, start, length, sequence, offset, context, step = zip(*packer.place([len(i) for i in ids]))
                 pieces = [ids[d][s:s + n].tobytes() for d, s, n in zip(document, start, length)]
                 yield pa.RecordBatch.from_arrays(
