@@ -117,20 +117,21 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     no rows.
     """
     texts = documents.select("doc_id", text_or_empty().alias("text"))
-    printed = texts.select("doc_id", F.md5("text").alias("digest"), "text", fingerprint(F.col("text")).alias("prints"))
+    keyed = texts.select("doc_id", F.md5("text").alias("digest"), "text")
     links = successors(texts)
-    # Both uses of ``printed`` keep the same columns, so Spark shuffles the texts once.
-    donors = (_joined(printed, links, "doc_id", "digest")
+    # Both joins shuffle the texts alike, so Spark does it once. Fingerprints, which are as large, come after.
+    donors = (_joined(keyed, links, "doc_id", "digest")
               .select("before_id", "before_digest", F.floor(F.col("before_chars") / 4).cast("int").alias("take"),
-                      "text", "prints")
+                      "text")
               .select("before_id", "before_digest", "take", F.expr("left(text, take)").alias("start"),
-                      _hashes(F.col("prints")).alias("next_hashes"))
+                      _hashes(fingerprint(F.col("text"))).alias("next_hashes"))
               .dropDuplicates(["before_id", "before_digest"]))
-    edited = _joined(printed, donors, "before_id", "before_digest").select(
-        "doc_id", "prints", "next_hashes", F.length("text").cast("bigint").alias("n_chars"),
+    edited = _joined(keyed, donors, "before_id", "before_digest").select(
+        "doc_id", "text", "next_hashes", F.length("text").cast("bigint").alias("n_chars"),
         F.expr("concat(left(text, char_length(text) - take), start)").alias("edited"))
-    # The one-element array keeps the edited text's fingerprint computed once, though two columns read it.
-    return edited.select("*", F.explode(F.array(fingerprint(F.col("edited")))).alias("edited_prints")).select(
+    # The one-element array keeps both fingerprints computed once, though several columns read them.
+    both = F.struct(fingerprint(F.col("text")).alias("prints"), fingerprint(F.col("edited")).alias("edited_prints"))
+    return edited.select("doc_id", "next_hashes", "n_chars", "edited", F.inline(F.array(both))).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("prints")).alias("fingerprint"), as_text(F.col("edited_prints")).alias("edited_fingerprint"),
         likeness(_hashes(F.col("prints")), _hashes(F.col("edited_prints"))).alias("near_edited"),
