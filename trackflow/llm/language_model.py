@@ -30,6 +30,8 @@ END = OWN_CODES + ENDING_CODES
 N_CODES = END + 1
 #: Training sees texts in stretches of this many words, each started anew.
 STRETCH = 256
+#: Stretches whose recursions run side by side; a worker holds several arrays of all their words and states.
+STRETCHES_AT_ONCE = 500
 #: Words of the overall distribution added to each state's emissions, and the seed of the first ones.
 PRIOR_WORDS = 20.0
 SEED = 5
@@ -196,8 +198,8 @@ def _counting(model: HiddenMarkovModel):
         sums = np.zeros(STATES + STATES * STATES + N_CODES * STATES)
         for batch in batches:
             rows = [row[i:i + STRETCH] for row in _rows(batch) for i in range(0, len(row), STRETCH)]
-            for first in range(0, len(rows), 4000):
-                sums += np.concatenate([part.ravel() for part in model.expected_counts(rows[first:first + 4000])])
+            for first in range(0, len(rows), STRETCHES_AT_ONCE):
+                sums += np.concatenate([part.ravel() for part in model.expected_counts(rows[first:first + STRETCHES_AT_ONCE])])
         places = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(places, "int32"), pa.array(sums[places])], names=["i", "value"])
 
