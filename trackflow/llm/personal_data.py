@@ -92,7 +92,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     spans = [("email", *s) for s in _email_spans(text)] if "@" in text else []
     if not DIGIT.search(text):
         return spans
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or "0") < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "") if m.end() - m.start() >= 16 else ""
         if 16 <= len(digits) <= 19 and _luhn(digits):
