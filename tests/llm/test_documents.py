@@ -139,12 +139,24 @@ def test_short_lines_with_one_changed_letter_are_alike(letter):
 def test_mixture_meets_its_targets(rows, empty):
     got = mixing.mixture_sizes(rows).toPandas()
     assert len(got) == 10 and (got.taken <= 2 * got["size"]).all() and mixing.mixture_sizes(empty).count() == 0
-    by_source = got.groupby("source_size").agg(taken=("taken", "sum"), target=("target", "first"))
-    assert np.allclose(by_source.taken, by_source.target, atol=2)
-    assert by_source.target.sum() == pytest.approx(1.5 * got["size"].sum())
+    assert (got.taken % got["size"].clip(lower=1) == 0).all()
+    for _, source in got.groupby("source_size"):
+        assert abs(source.taken.sum() - source.target.iloc[0]) <= source["size"].max() / 2 + 1
+    assert got.groupby("source_size").target.first().sum() == pytest.approx(1.5 * got["size"].sum())
     again = mixing.mixed(rows)
     assert again.columns == rows.columns
     assert again.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == got.taken.sum()
+    assert {r.text for r in again.collect()} <= {r.text for r in rows.collect()}
+
+
+def test_a_target_that_rounds_up_to_the_source_takes_it_whole(spark):
+    sizes = {"a": 3, "b": 1, "c": 6}
+    made = spark.createDataFrame([(i, "w " * n, s, 1, "x") for i, (s, n) in enumerate(sizes.items())], SCHEMA)
+    got = {r.source_size: r for r in mixing.mixture_sizes(made).collect()}
+    assert got[3].target == pytest.approx(6) and got[3].taken == 6
+    small = spark.createDataFrame([(i, "w", "a", 1, "x") for i in range(97)] + [(100 + i, "w", "b", 1, "x") for i in range(52)], SCHEMA)
+    for r in mixing.mixture_sizes(small).groupBy("source_size").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert r.taken == pytest.approx(r.target, abs=1)
 
 
 def test_packed_ids_are_the_documents(rows, empty, tokenizer_dir):
@@ -153,7 +165,8 @@ def test_packed_ids_are_the_documents(rows, empty, tokenizer_dir):
     plain = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
     plain.encode_special_tokens = True
     odd = ["", " ", "a ", "  a b", "a\nb  c", "don't 'll", "<|endoftext|> a", "é ü　x \x1c y\x85 z", "1 22 ..b ?? !", "\xa0a b"]
-    encoded = packing.WordCachingTokenizer(tokenizer_dir).encode(odd)
+    tokenizer = packing.Tokenizer(tokenizer_dir)
+    encoded = map(tokenizer.encode, odd)
     assert [list(e) for e in encoded] == [plain.encode(t, add_special_tokens=False).ids + [1] for t in odd]
 
     pieces = packing.packed(rows.where("doc_id != 4"), tokenizer_dir).toPandas().sort_values(["doc_id", "start"])
@@ -199,6 +212,11 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_data_digest(empty).count() == 0
 
 
+def test_very_long_runs_of_zeros_are_no_obstacle():
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"{zeros}1.2.3.4 and {zeros}.0.0.0 and 1.2.3.0999") == [("ip", 0, 5007), ("ip", 5012, 10018)]
+
+
 def test_personal_data_in_repeated_lines():
     # Made-up numbers. The short line also lies within the longer one before it.
     line = "call 555-010-2390"

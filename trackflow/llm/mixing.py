@@ -3,7 +3,8 @@
 Targets come from capped water-filling: every source gets words in proportion to its weight, no
 source more than ``MAX_EPOCHS`` times its size, and what the capped ones leave goes to the others by
 weight until none is above its cap. A source is then taken in whole repetitions, plus a fraction of
-its documents in a seeded random order; one document per source is cut so that the words add up.
+its documents in a seeded random order. Documents are never cut: the one that would pass the target
+is taken if that comes nearer to it.
 """
 
 from __future__ import annotations
@@ -54,15 +55,16 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def repetitions(documents: DataFrame) -> DataFrame:
-    """How each source is taken: ``(source, source_size, target, whole, cut_ticket, cut_share)``.
+    """How each source is taken: ``(source, source_size, target, whole, last_ticket, with_last)``.
 
-    Every document is taken ``whole`` times, once more if its ticket lies below ``cut_ticket``, and
-    for ``cut_share`` of its words at that very ticket.
+    Every document is taken ``whole`` times, and once more if its ticket lies below ``last_ticket``, or
+    is that very ticket and ``with_last`` holds.
     """
     sizes = stored(documents.select("source", _ticket().alias("ticket"), word_count(text_or_empty()).alias("size")), "sizes")
+    words = F.round("target").cast("bigint")
     targets = stored(source_targets(sizes), "targets").withColumn(
-        "whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int"))
-    targets = targets.withColumn("extra", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("bigint"))
+        "whole", F.coalesce(F.floor(F.try_divide(words, F.col("source_size"))), F.lit(0)).cast("int"))
+    targets = targets.withColumn("extra", words - F.col("whole") * F.col("source_size"))
     span = F.floor(F.shiftright("ticket", 64 - RANGES.bit_length() + 1))
     ranges = sizes.groupBy("source", span.alias("span")).agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,15 +77,15 @@ def repetitions(documents: DataFrame) -> DataFrame:
     passed = F.col("range_start") + F.coalesce(F.sum("words").over(
         Window.partitionBy("name").orderBy("ticket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     cut = (inside.withColumn("passed", passed).where("passed <= extra and extra < passed + words")
-           .select("name", F.col("ticket").alias("cut_ticket"), ((F.col("extra") - F.col("passed")) / F.col("words")).alias("cut_share")))
+           .select("name", F.col("ticket").alias("last_ticket"), ((F.col("extra") - F.col("passed")) * 2 > F.col("words")).alias("with_last")))
     return targets.join(cut, F.col("source").eqNullSafe(F.col("name")), "left").select(
-        "source", "source_size", "target", "whole", "cut_ticket", F.coalesce("cut_share", F.lit(0.0)).alias("cut_share"))
+        "source", "source_size", "target", "whole", "last_ticket", "with_last")
 
 
-def _taken(row: Column, size: Column, ticket: Column) -> Column:
-    """Words taken beyond the whole repetitions."""
-    return (F.when(ticket < row["cut_ticket"], size)
-            .when(ticket == row["cut_ticket"], F.floor(size * row["cut_share"] + 0.5)).otherwise(0).cast("bigint"))
+def _times(row: Column, size: Column, ticket: Column) -> Column:
+    """How often a document is taken; those without words aren't."""
+    again = (ticket < row["last_ticket"]) | ((ticket == row["last_ticket"]) & row["with_last"])
+    return F.when(size > 0, row["whole"] + F.coalesce(again, F.lit(False)).cast("int")).otherwise(0)
 
 
 def _with_plan(documents: DataFrame, columns: list[Column]) -> DataFrame:
@@ -103,21 +105,14 @@ def mixture_sizes(documents: DataFrame) -> DataFrame:
     """
     return _with_plan(documents, [F.col("doc_id")]).select(
         "doc_id", "size", "plan.source_size", "plan.target",
-        (F.col("plan.whole") * F.col("size") + _taken(F.col("plan"), F.col("size"), F.col("ticket"))).alias("taken"))
+        (_times(F.col("plan"), F.col("size"), F.col("ticket")) * F.col("size")).alias("taken"))
 
 
 def mixed(documents: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns.
+    """The mix itself: every document as often as it is taken, whole and with all its columns.
 
-    Documents whose source is thinned may be left out. The one document per source that is taken in
-    part keeps its first words, joined by single spaces. Documents without words aren't taken.
+    Documents whose source is thinned may be left out. Documents without words aren't taken.
     """
-    extra = _taken(F.col("plan"), F.col("size"), F.col("ticket"))
-    copies = _with_plan(documents, [F.struct("*").alias("row")]).withColumn("extra", extra)
-    whole = F.when(F.col("size") > 0, F.col("plan.whole") + (F.col("extra") == F.col("size")).cast("int")).otherwise(0)
-    part = (F.col("extra") > 0) & (F.col("extra") < F.col("size"))
-    words = F.regexp_extract_all("row.text", F.lit(WORD_PATTERN), F.lit(0))
-    beginning = F.array_join(F.slice(words, F.lit(1), F.col("extra").cast("int")), " ")
-    texts = F.concat(F.array_repeat("row.text", whole), F.when(part, F.array(beginning)).otherwise(F.array().cast("array<string>")))
-    taken = copies.select("row", F.explode(texts).alias("taken_text"))
-    return taken.select(*[F.col("taken_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
+    taken = _with_plan(documents, [F.struct("*").alias("row")])
+    copies = F.array_repeat("row", _times(F.col("plan"), F.col("size"), F.col("ticket")))
+    return taken.select(F.explode(copies).alias("row")).select("row.*")
