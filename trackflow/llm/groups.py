@@ -19,6 +19,8 @@ from trackflow.llm.corpus import possibly_in, stored
 #: Items of each bucket that all others are compared with in the first rounds, and how many times more
 #: there are in each further one.
 CENTRES, GROWTH = 3, 64
+#: Bits of the sketch that tells most unlike texts apart without reading them.
+SKETCH_BITS = 128
 #: Places of the table that estimates how frequent a part is.
 COUNTERS = 1 << 20
 
@@ -52,24 +54,29 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
     text, that is the text they come from. Compared centres leave, and so do buckets whose keys are
     all in one group. Rounds end when no bucket holds two groups, so no candidate is left out.
 
+    ``alike`` must imply that the different ``parts`` of two texts have a Jaccard similarity of ``least``
+    or more. Pairs whose numbers of parts or sketches rule that out are dropped before texts are fetched.
     Texts that only have a frequent passage in common would fill a bucket with pairs. What the first
-    round leaves is therefore dealt anew by rare ``parts``: ``alike`` must imply that the different
-    parts of two texts have a Jaccard similarity of ``least`` or more.
+    round leaves is therefore dealt anew by rare parts.
     """
     shared = _shared(buckets)
     keys = shared.select("key").distinct()
-    texts = stored(items.where(possibly_in(keys)("key")).join(keys, "key").dropDuplicates(["key"]).select("key", "text"), "texts")
-    left, right, compare = texts.toDF("a", "text_a"), texts.toDF("b", "text_b"), _comparing(alike)
-    members = _weighted(shared).withColumns({"component": F.col("key"), "size": F.lit(0), "left": F.lit(0)})
+    texts = stored(_sketched(items.where(possibly_in(keys)("key")).join(keys, "key").dropDuplicates(["key"]), parts), "texts")
+    sketches = texts.select("key", "n_parts", "sketch_low", "sketch_high")
+    left, right, compare = texts.select("key", "text").toDF("a", "text_a"), texts.select("key", "text").toDF("b", "text_b"), _comparing(alike)
+    members = _weighted(shared).join(sketches, "key").withColumns({"component": F.col("key"), "left": F.col("n_parts")})
     links, groups = None, members.select("key", "component").limit(0)
     centres, dealt_anew = CENTRES, False
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
         chosen = stored(members.withColumn("place", place).where(F.col("place") <= centres)
-                        .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of"),
-                                F.col("size").alias("centre_size"), F.col("left").alias("centre_left")), "centres")
-        # Texts have no more parts in common than either has left from their first common one on.
-        possible = F.least("left", "centre_left") >= (F.col("size") + F.col("centre_size")) * (least / (1 + least)) - 1e-9
+                        .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of"), F.col("left").alias("centre_left"),
+                                *[F.col(c).alias(f"centre_{c}") for c in sketches.columns[1:]]), "centres")
+        # Texts have no more parts in common than either has left from their first common one on, and at
+        # least one part that differs for every different bit of their sketches.
+        both = F.col("n_parts") + F.col("centre_n_parts")
+        differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"centre_{c}"))) for c in ("sketch_low", "sketch_high"))
+        possible = (F.least("left", "centre_left") >= both * (least / (1 + least)) - 1e-9) & (differing <= both * ((1 - least) / (1 + least)) + 1e-9)
         pairs = (members.join(chosen, "bucket").where("component != of").where(possible)
                  .select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct())
         found = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
@@ -84,11 +91,28 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
         elif not members.isEmpty():
             crowded = texts.join(members.select("key").distinct(), "key")
             dealt = stored(_by_rare_parts(crowded, parts, least), "dealt")
-            weighted = _weighted(_shared(dealt.select("bucket", "key"))).join(dealt, ["bucket", "key"])
+            weighted = _weighted(_shared(dealt.select("bucket", "key"))).join(dealt, ["bucket", "key"]).join(sketches, "key")
             members, dealt_anew = _mixed(weighted, groups), True
     return groups
 
 
+def _sketched(texts: DataFrame, parts: Callable[[str], np.ndarray]) -> DataFrame:
+    """(key, text, n_parts, sketch_low, sketch_high): how many different parts each text has, and a bit
+    set for each."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, bits = np.zeros(batch.num_rows, np.int32), np.zeros((batch.num_rows, SKETCH_BITS), np.uint8)
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                own = np.unique(parts(text))
+                counts[i] = len(own)
+                bits[i, (own % np.uint64(SKETCH_BITS)).astype(np.int64)] = 1
+            halves = np.packbits(bits, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
+                                             names=["key", "text", "n_parts", "sketch_low", "sketch_high"])
+
+    return texts.select("key", "text").mapInArrow(sketch, "key long, text string, n_parts int, sketch_low long, sketch_high long")
+
+
 def _shared(buckets: DataFrame) -> DataFrame:
     """The different rows of the buckets that hold different keys."""
     # One shuffle of narrow rows finds them; all others go at once.
@@ -113,8 +137,8 @@ def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _by_rare_parts(texts: DataFrame, parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
-    """``(bucket, key, size, left)``: every text under its rarest parts, one bucket for each, with how
-    many parts it has and how many of them are left from this one on.
+    """``(bucket, key, left)``: every text under its rarest parts, one bucket for each, with how many
+    of its parts are left from this one on.
 
     Of n parts all but ``least * n`` and one more are enough: in any order of all parts, two texts of
     that similarity have one of their first in common. Rare ones come first, so buckets stay small.
@@ -133,20 +157,19 @@ def _by_rare_parts(texts: DataFrame, parts: Callable[[str], np.ndarray], least:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare, sizes, rest = [], [], []
+            rare, rest = [], []
             for text in batch.column("text").to_pylist():
                 own = np.unique(parts(text))
                 order = np.lexsort((own, frequency[own % np.uint64(COUNTERS)]))
                 rare.append(own[order[:len(own) - math.ceil(least * len(own) - 1e-9) + 1]])
-                sizes.append(len(own))
                 rest.append(len(own) - np.arange(len(rare[-1])))
             if rare:
                 times = [len(r) for r in rare]
                 columns = (np.concatenate(rare).view(np.int64), np.repeat(batch.column("key").to_numpy(), times),
-                           np.repeat(sizes, times).astype(np.int32), np.concatenate(rest).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "key", "size", "left"])
+                           np.concatenate(rest).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "key", "left"])
 
-    return texts.select("key", "text").mapInArrow(deal, "bucket long, key long, size int, left int")
+    return texts.select("key", "text").mapInArrow(deal, "bucket long, key long, left int")
 
 
 def _comparing(alike: Callable[[str, str], bool]):
