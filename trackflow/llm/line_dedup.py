@@ -3,6 +3,9 @@
 Every line gets a MinHash signature of its character shingles. Lines that agree in one of many short
 bands are compared exactly, and lines alike form groups, through others too. The first line of a
 group in corpus order stays; all others are cut from their documents.
+
+Signatures take longer shingles than the comparison: unlike lines of one language have many short
+ones in common, but hardly any long ones, so few of them meet.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from trackflow.llm.groups import similar_groups
 #: A shingle is this many successive characters. A line of 39 or more stays alike when one in it changes.
 SHINGLE_CHARS = 4
 SIMILARITY = 0.8
-#: Lines at 0.8 share a band with odds of 99.5 %.
-BANDS, HASHES_PER_BAND = 10, 4
+#: Characters of a signature's shingle. Scattered edits that leave a similarity of 0.8 to shingles of four
+#: characters leave 0.64 to those of eight; such lines share a band with odds of 99 %.
+BAND_CHARS = 8
+BANDS, HASHES_PER_BAND = 16, 3
 FACTORS = np.random.default_rng(23).integers(1 << 31, size=(BANDS, HASHES_PER_BAND), dtype=np.uint32) * 2 + 1
 #: Lines are hashed in stretches of about this many characters, which fit a processor's cache.
 STRETCH = 1 << 15
@@ -39,6 +44,12 @@ def char_runs(text: str) -> np.ndarray:
     return _mixed(pairs[:-2] * np.uint64(0x9E3779B97F4A7C15) + pairs[2:])
 
 
+def _band_runs(text: str) -> np.ndarray:
+    """Every BAND_CHARS successive characters of a text with at least as many, as a number."""
+    halves = char_runs(text)
+    return _mixed(halves[:-SHINGLE_CHARS] * np.uint64(0x9E3779B97F4A7C15) + halves[SHINGLE_CHARS:])
+
+
 def line_bands(lines: list[str]) -> np.ndarray:
     """Bucket numbers (lines, BANDS)."""
     out = np.empty((len(lines), BANDS), np.uint64)
@@ -48,12 +59,12 @@ def line_bands(lines: list[str]) -> np.ndarray:
         while last < len(lines) and (last == first or size < STRETCH):
             size += len(lines[last])
             last += 1
-        padded = [line.ljust(SHINGLE_CHARS, "\0") for line in lines[first:last]]
+        padded = [line.ljust(BAND_CHARS, "\0") for line in lines[first:last]]
         ends = np.cumsum([len(line) for line in padded])
         starts = np.r_[0, ends[:-1]]
-        values = (char_runs("".join(padded)) >> np.uint64(32)).astype(np.uint32)
+        values = (_band_runs("".join(padded)) >> np.uint64(32)).astype(np.uint32)
         # Every second stretch of values spans two lines and is left out.
-        edges = np.column_stack([starts, ends - SHINGLE_CHARS + 1]).ravel()[:-1]
+        edges = np.column_stack([starts, ends - BAND_CHARS + 1]).ravel()[:-1]
         for band in range(BANDS):
             joined = np.full(last - first, band, np.uint64)
             for factor in FACTORS[band]:
