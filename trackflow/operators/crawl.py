@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.jsontext import parse_object
+from trackflow.functions.timecols import utc_date
 
 
 # The fields of a playlist response that the jobs read.
@@ -178,3 +179,39 @@ def current_contents(pages: DataFrame, playlists: DataFrame) -> DataFrame:
                   .select("playlist_id", "page", F.col("item_pos").cast("int").alias("item_pos"),
                           F.col("it.track_id").alias("track_id"), F.col("it.title").alias("title"),
                           "fetched_at"))
+
+
+def chart_history(pages: DataFrame, playlists: DataFrame) -> DataFrame:
+    """When each track was in each listed playlist, and at which places.
+
+    A playlist's days are those with a valid page; a page not fetched on one of them keeps its items.
+    Places count from 1 through all items of all pages. A track's ``entries`` are its days that follow
+    none or a day without it; ``latest_place`` is null for tracks that have left.
+
+    Which page version holds on which day, and how many items stand before it, is found on narrow rows.
+    """
+    ids = F.transform("doc.items", lambda x: x["track"]["id"])
+    fetched = (listed(parsed_pages(pages), playlists)
+               .select("playlist_id", "page", utc_date(F.col("fetched_at")).alias("day"), ids.alias("ids"),
+                       F.when(F.col("valid"), F.col("fetched_at")).alias("at"))
+               .groupBy("playlist_id", "page", "day").agg(F.max_by(F.struct("ids"), F.col("at")).alias("last"))
+               .where("last is not null").select("playlist_id", "page", "day", "last.ids"))
+    by_day = Window.partitionBy("playlist_id").orderBy("day")
+    days = (fetched.select("playlist_id", "day").distinct().withColumn("n", F.row_number().over(by_day))
+            .withColumn("last_n", F.max("n").over(Window.partitionBy("playlist_id"))))
+    numbered = fetched.join(days, ["playlist_id", "day"]).withColumnRenamed("n", "since")
+    replaced = F.lead("since").over(Window.partitionBy("playlist_id", "page").orderBy("since"))
+    held = (numbered.withColumn("until", F.coalesce(replaced - 1, F.col("last_n")))
+            .select("playlist_id", "page", "since", F.coalesce(F.size("ids"), F.lit(0)).alias("items"),
+                    F.explode(F.sequence("since", "until")).alias("n")))
+    earlier_pages = Window.partitionBy("playlist_id", "n").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = held.withColumn("before", F.coalesce(F.sum(F.greatest("items", F.lit(0))).over(earlier_pages), F.lit(0))).drop("items")
+    places = (offsets.join(numbered.select("playlist_id", "page", "since", "ids"), ["playlist_id", "page", "since"])
+              .select("playlist_id", "n", "before", F.posexplode("ids").alias("pos", "track_id")).where("track_id is not null")
+              .groupBy("playlist_id", "track_id", "n").agg(F.min(F.col("before") + F.col("pos") + 1).alias("place")))
+    previous = F.lag("n").over(Window.partitionBy("playlist_id", "track_id").orderBy("n"))
+    return (places.withColumn("enters", F.coalesce(previous < F.col("n") - 1, F.lit(True))).join(days, ["playlist_id", "n"])
+            .groupBy("playlist_id", "track_id")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"),
+                 F.count_if("enters").alias("entries"), F.min("place").alias("best_place"),
+                 F.min(F.when(F.col("n") == F.col("last_n"), F.col("place"))).alias("latest_place")))
