@@ -120,6 +120,20 @@ def test_lines(spark, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_equal_a_search_of_all_pairs(spark):
+    lines = [text(i, 30) for i in range(60)]
+    lines += [line[:50] + "#" + line[51:] for line in lines[:40]] + [line[:30] + "#" + line[31:90] + "%" + line[91:] for line in lines[20:50]]
+    group = list(range(len(lines)))
+    for i, line in enumerate(lines):
+        for j in range(i):
+            if group[i] != group[j] and line_dedup.similar_lines(line, lines[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert removed == {i for i, first in enumerate(group) if i != first} and len(removed) >= 70
+
+
 def test_line_bands_find_similar_lines():
     lines = [text(i, 40) for i in range(300)]
     changed = [line[:100] + "#" + line[101:] for line in lines]
