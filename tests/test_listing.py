@@ -44,6 +44,20 @@ def test_tracks_listed_together(spark, contents, partners, monkeypatch):
     assert listing.listed_together(contents.limit(0)).count() == 0
 
 
+def _shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {f.getName(): f.length() for f in map(files.apply, range(files.size())) if f.getName().startswith("shuffle")}
+
+
+def test_pairs_of_tracks_are_not_shuffled(spark):
+    n = 1500
+    twins = spark.range(2 * n).selectExpr(f"string(id div {n}) playlist_id", f"sha1(string(id % {n})) track_id")
+    twins = twins.union(twins.selectExpr("concat(playlist_id, '+')", "track_id"))
+    before = _shuffle_files(spark)
+    assert listing.listed_together(twins).count() == 10 * n
+    assert sum(size for name, size in _shuffle_files(spark).items() if name not in before) < 3_000_000
+
+
 def test_suggestions(spark, contents, lists, partners):
     table = spark.createDataFrame([(t, o) for t, rows in partners.items() for o, _, _ in rows], "track_id string, other_id string")
     expected = set()
