@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackflow.llm import fingerprints, language_model, line_dedup, mixing, near_duplicates, packing, personal_data, quality
+from trackflow.llm.groups import similar_groups
 
 SCHEMA = "doc_id long, text string, source string, key long, component string"
 
@@ -134,6 +135,24 @@ def test_repeated_lines_equal_a_search_of_all_pairs(spark):
     assert removed == {i for i, first in enumerate(group) if i != first} and len(removed) >= 70
 
 
+def test_only_texts_of_one_bucket_are_compared(spark):
+    pick = random.Random(5)
+    # Every text shares its letters with most others, and is like its neighbour of the same bucket only.
+    made = [(bucket, 1000 * bucket + i, f"{bucket} {i // 2} " + "".join(pick.sample("abcdefghij", 5))) for bucket in (1, 2) for i in range(150)]
+    rows = spark.createDataFrame(made, "bucket long, key long, text string")
+
+    def alike(a, b):
+        if a.split()[0] != b.split()[0]:
+            raise ValueError("texts of different buckets")
+        return a.split()[1] == b.split()[1]
+
+    def letters(text):
+        return np.array([*map(ord, sorted(set(text.split()[2])))], np.uint64)
+
+    found = similar_groups(rows.select("bucket", "key"), rows.select("key", "text"), alike, letters, 0.01)
+    assert {(r.key, r.component) for r in found.collect()} >= {(1000 * b + i, 1000 * b + i - i % 2) for b in (1, 2) for i in (0, 1)}
+
+
 def test_line_bands_find_similar_lines():
     lines = [text(i, 40) for i in range(300)]
     changed = [line[:100] + "#" + line[101:] for line in lines]

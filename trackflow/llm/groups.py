@@ -19,6 +19,8 @@ from trackflow.llm.corpus import possibly_in, stored
 #: Items of each bucket that all others are compared with in the first rounds, and how many times more
 #: there are in each further one.
 CENTRES, GROWTH = 3, 64
+#: After the first round, buckets with at most this many items are compared whole.
+FEW = 64
 #: Places of the table that estimates how frequent a part is.
 COUNTERS = 1 << 20
 
@@ -52,9 +54,10 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
     text, that is the text they come from. Compared centres leave, and so do buckets whose keys are
     all in one group. Rounds end when no bucket holds two groups, so no candidate is left out.
 
-    Texts that only have a frequent passage in common would fill a bucket with pairs. What the first
-    round leaves is therefore dealt anew by rare ``parts``: ``alike`` must imply that the different
-    parts of two texts have a Jaccard similarity of ``least`` or more.
+    Texts that only have a frequent passage in common would fill a bucket with pairs. Crowded buckets
+    that the first round leaves are therefore split by rare ``parts``: ``alike`` must imply that the
+    different parts of two texts have a Jaccard similarity of ``least`` or more. Texts of different
+    buckets never meet, however frequent their parts are.
     """
     shared = _shared(buckets)
     keys = shared.select("key").distinct()
@@ -62,10 +65,11 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
     left, right, compare = texts.toDF("a", "text_a"), texts.toDF("b", "text_b"), _comparing(alike)
     members = _weighted(shared).withColumns({"component": F.col("key"), "size": F.lit(0), "left": F.lit(0)})
     links, groups = None, members.select("key", "component").limit(0)
-    centres, dealt_anew = CENTRES, False
+    centres, split = CENTRES, False
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
-        chosen = stored(members.withColumn("place", place).where(F.col("place") <= centres)
+        chosen = stored(members.withColumn("place", place)
+                        .where(F.col("place") <= F.when(F.lit(split) & (F.col("size") == 0), FEW).otherwise(centres))
                         .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of"),
                                 F.col("size").alias("centre_size"), F.col("left").alias("centre_left")), "centres")
         # Texts have no more parts in common than either has left from their first common one on.
@@ -79,13 +83,10 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
             groups = components(links)
         rest = members.join(chosen.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti")
         members = _mixed(rest, groups)
-        if dealt_anew:
+        if split:
             centres *= GROWTH
         elif not members.isEmpty():
-            crowded = texts.join(members.select("key").distinct(), "key")
-            dealt = stored(_by_rare_parts(crowded, parts, least), "dealt")
-            weighted = _weighted(_shared(dealt.select("bucket", "key"))).join(dealt, ["bucket", "key"])
-            members, dealt_anew = _mixed(weighted, groups), True
+            members, split = _split(members, texts, groups, parts, least), True
     return groups
 
 
@@ -112,6 +113,19 @@ def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(placed.join(mixed.select("bucket"), "bucket"), "members")
 
 
+def _split(members: DataFrame, texts: DataFrame, groups: DataFrame, parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
+    """The members with every bucket of more than FEW split by rare parts."""
+    sizes = stored(members.groupBy("bucket").agg((F.count("*") > FEW).alias("crowded")), "crowded")
+    crowded = stored(members.join(sizes.where("crowded"), "bucket").select("bucket", "key"), "crowded_members")
+    few = members.join(sizes.where("not crowded").select("bucket"), "bucket")
+    if crowded.isEmpty():
+        return few
+    rare = _by_rare_parts(texts.join(crowded.select("key").distinct(), "key"), parts, least).withColumnRenamed("bucket", "part")
+    dealt = stored(crowded.join(rare, "key").select(F.xxhash64("bucket", "part").alias("bucket"), "key", "size", "left"), "dealt")
+    weighted = _weighted(_shared(dealt.select("bucket", "key"))).join(dealt, ["bucket", "key"])
+    return stored(few.unionByName(_mixed(weighted, groups)), "members")
+
+
 def _by_rare_parts(texts: DataFrame, parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
     """``(bucket, key, size, left)``: every text under its rarest parts, one bucket for each, with how
     many parts it has and how many of them are left from this one on.
