@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trackflow.llm import fingerprints, language_model, line_dedup, mixing, near_duplicates, packing, personal_data, quality
+from trackflow.llm import fingerprints, groups, language_model, line_dedup, mixing, near_duplicates, packing, personal_data, quality
 from trackflow.llm.groups import similar_groups
 
 SCHEMA = "doc_id long, text string, source string, key long, component string"
@@ -153,6 +153,18 @@ def test_only_texts_of_one_bucket_are_compared(spark):
     assert {(r.key, r.component) for r in found.collect()} >= {(1000 * b + i, 1000 * b + i - i % 2) for b in (1, 2) for i in (0, 1)}
 
 
+def test_long_lines_of_crowded_buckets_take_no_more_buckets(spark):
+    lines = [text(i, 400) for i in range(100)]
+    changed = [line[:1000] + "#" + line[1001:] for line in lines]
+    rows = spark.createDataFrame(list(enumerate(lines + changed)), "key long, text string")
+    dealt = groups._by_parts(rows, line_dedup.line_shingles, 0.8).collect()
+    assert len(dealt) < 25 * len(rows.collect())
+    of = {}
+    for r in dealt:
+        of.setdefault(r.key, set()).add(r.bucket)
+    assert all(of[i] & of[i + 100] for i in range(100))
+
+
 def test_line_bands_find_similar_lines():
     lines = [text(i, 40) for i in range(300)]
     changed = [line[:100] + "#" + line[101:] for line in lines]

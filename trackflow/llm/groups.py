@@ -21,8 +21,10 @@ from trackflow.llm.corpus import possibly_in, stored
 CENTRES, GROWTH = 3, 64
 #: After the first round, buckets with at most this many items are compared whole.
 FEW = 64
-#: Places of the table that estimates how frequent a part is.
-COUNTERS = 1 << 20
+#: Odds that texts just alike miss each other when crowded buckets are dealt anew, and about how likely
+#: they are to share any one of the new buckets.
+MISSED, SHARED = 1e-3, 0.26
+HASHED_AT_ONCE = 1 << 20
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -54,28 +56,29 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
     text, that is the text they come from. Compared centres leave, and so do buckets whose keys are
     all in one group. Rounds end when no bucket holds two groups, so no candidate is left out.
 
-    Texts that only have a frequent passage in common would fill a bucket with pairs. Crowded buckets
-    that the first round leaves are therefore split by rare ``parts``: ``alike`` must imply that the
-    different parts of two texts have a Jaccard similarity of ``least`` or more. Texts of different
-    buckets never meet, however frequent their parts are.
+    Texts that only have a frequent passage in common would fill a bucket with pairs. The keys of
+    crowded buckets that the first round leaves are therefore dealt anew by MinHash values of their
+    ``parts``, into equally many buckets however many crowded ones held a key: ``alike`` must imply that
+    the different parts of two texts have a Jaccard similarity of ``least`` or more. Texts that never
+    shared a bucket before aren't compared.
     """
     shared = _shared(buckets)
     keys = shared.select("key").distinct()
     texts = stored(items.where(possibly_in(keys)("key")).join(keys, "key").dropDuplicates(["key"]).select("key", "text"), "texts")
     left, right, compare = texts.toDF("a", "text_a"), texts.toDF("b", "text_b"), _comparing(alike)
-    members = _weighted(shared).withColumns({"component": F.col("key"), "size": F.lit(0), "left": F.lit(0)})
+    members = _weighted(shared).withColumns({"component": F.col("key"), "few": F.lit(False)})
     links, groups = None, members.select("key", "component").limit(0)
-    centres, split = CENTRES, False
+    centres, dealt = CENTRES, False
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
         chosen = stored(members.withColumn("place", place)
-                        .where(F.col("place") <= F.when(F.lit(split) & (F.col("size") == 0), FEW).otherwise(centres))
-                        .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of"),
-                                F.col("size").alias("centre_size"), F.col("left").alias("centre_left")), "centres")
-        # Texts have no more parts in common than either has left from their first common one on.
-        possible = F.least("left", "centre_left") >= (F.col("size") + F.col("centre_size")) * (least / (1 + least)) - 1e-9
-        pairs = (members.join(chosen, "bucket").where("component != of").where(possible)
+                        .where(F.col("place") <= F.when(F.col("few"), FEW).otherwise(centres))
+                        .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of")), "centres")
+        pairs = (members.join(chosen, "bucket").where("component != of")
                  .select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct())
+        if dealt:
+            pairs = (pairs.join(together.toDF("a", "of_a"), "a").join(together.toDF("b", "of_b"), "b")
+                     .where(F.arrays_overlap("of_a", "of_b")).select("a", "b"))
         found = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
                        .mapInArrow(compare, "a long, b long"), "found")
         if not found.isEmpty():
@@ -83,10 +86,11 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
             groups = components(links)
         rest = members.join(chosen.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti")
         members = _mixed(rest, groups)
-        if split:
+        if dealt:
             centres *= GROWTH
         elif not members.isEmpty():
-            members, split = _split(members, texts, groups, parts, least), True
+            members, dealt = _dealt_anew(members, texts, groups, parts, least), True
+            together = stored(shared.join(members.select("key").distinct(), "key").groupBy("key").agg(F.collect_list("bucket").alias("of")), "together")
     return groups
 
 
@@ -113,54 +117,44 @@ def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(placed.join(mixed.select("bucket"), "bucket"), "members")
 
 
-def _split(members: DataFrame, texts: DataFrame, groups: DataFrame, parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
-    """The members with every bucket of more than FEW split by rare parts."""
-    sizes = stored(members.groupBy("bucket").agg((F.count("*") > FEW).alias("crowded")), "crowded")
-    crowded = stored(members.join(sizes.where("crowded"), "bucket").select("bucket", "key"), "crowded_members")
-    few = members.join(sizes.where("not crowded").select("bucket"), "bucket")
+def _dealt_anew(members: DataFrame, texts: DataFrame, groups: DataFrame, parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
+    """The members of buckets with at most FEW keys, and those of all others in new buckets."""
+    sizes = stored(members.groupBy("bucket").agg((F.count("*") <= FEW).alias("few")), "crowded")
+    few = members.drop("few").join(sizes.where("few"), "bucket")
+    crowded = stored(members.join(sizes.where("not few"), "bucket").select("key").distinct(), "crowded_keys")
     if crowded.isEmpty():
         return few
-    rare = _by_rare_parts(texts.join(crowded.select("key").distinct(), "key"), parts, least).withColumnRenamed("bucket", "part")
-    dealt = stored(crowded.join(rare, "key").select(F.xxhash64("bucket", "part").alias("bucket"), "key", "size", "left"), "dealt")
-    weighted = _weighted(_shared(dealt.select("bucket", "key"))).join(dealt, ["bucket", "key"])
-    return stored(few.unionByName(_mixed(weighted, groups)), "members")
+    anew = _weighted(_shared(_by_parts(texts.join(crowded, "key"), parts, least))).withColumn("few", F.lit(False))
+    return stored(few.unionByName(_mixed(anew, groups)), "members")
 
 
-def _by_rare_parts(texts: DataFrame, parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
-    """``(bucket, key, size, left)``: every text under its rarest parts, one bucket for each, with how
-    many parts it has and how many of them are left from this one on.
+def _by_parts(texts: DataFrame, parts: Callable[[str], np.ndarray], least: float) -> DataFrame:
+    """``(bucket, key)``: every text in one bucket for each band of MinHash values of its parts.
 
-    Of n parts all but ``least * n`` and one more are enough: in any order of all parts, two texts of
-    that similarity have one of their first in common. Rare ones come first, so buckets stay small.
+    Bands are as long and as many as texts of similarity ``least`` need to share one: 23 of six values
+    each for 0.8, which texts of similarity 0.3 share with odds of 2 %.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                np.add.at(counts, parts(text) % np.uint64(COUNTERS), 1)
-        places = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], names=["place", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(COUNTERS, np.int64)
-    frequency[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    length = max(1, round(math.log(SHARED) / math.log(least)))
+    bands = math.ceil(math.log(MISSED) / math.log1p(-least ** length))
+    factors = np.random.default_rng(41).integers(1 << 62, size=bands * length, dtype=np.uint64) * 2 + 1
+
+    def buckets(text: str) -> np.ndarray:
+        own = parts(text)
+        step = max(1, HASHED_AT_ONCE // len(own))
+        smallest = np.concatenate([(own * factors[i:i + step, None]).min(axis=1) for i in range(0, len(factors), step)])
+        mixed = np.arange(bands, dtype=np.uint64)
+        for values in smallest.reshape(bands, length).T:
+            mixed = (mixed ^ (mixed >> np.uint64(31)) ^ values) * np.uint64(0x9E3779B97F4A7C15)
+        return mixed.view(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare, sizes, rest = [], [], []
-            for text in batch.column("text").to_pylist():
-                own = np.unique(parts(text))
-                order = np.lexsort((own, frequency[own % np.uint64(COUNTERS)]))
-                rare.append(own[order[:len(own) - math.ceil(least * len(own) - 1e-9) + 1]])
-                sizes.append(len(own))
-                rest.append(len(own) - np.arange(len(rare[-1])))
-            if rare:
-                times = [len(r) for r in rare]
-                columns = (np.concatenate(rare).view(np.int64), np.repeat(batch.column("key").to_numpy(), times),
-                           np.repeat(sizes, times).astype(np.int32), np.concatenate(rest).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "key", "size", "left"])
-
-    return texts.select("key", "text").mapInArrow(deal, "bucket long, key long, size int, left int")
+            if len(batch):
+                found = np.concatenate([buckets(text) for text in batch.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.repeat(batch.column("key").to_numpy(), bands))],
+                                                 names=["bucket", "key"])
+
+    return texts.select("key", "text").mapInArrow(deal, "bucket long, key long")
 
 
 def _comparing(alike: Callable[[str, str], bool]):
