@@ -58,6 +58,17 @@ def test_pairs_of_tracks_are_not_shuffled(spark):
     assert sum(size for name, size in _shuffle_files(spark).items() if name not in before) < 3_000_000
 
 
+def test_votes_are_shuffled_as_numbers(spark):
+    n = 40_000
+    listed = spark.range(n).selectExpr("sha1(string(id % 50)) playlist_id", "sha1(string(id)) track_id")
+    partners = spark.range(n).selectExpr("id", "explode(sequence(1, 10)) step").selectExpr(
+        "sha1(string(id)) track_id", f"sha1(string((id + step * 7919) % {n})) other_id")
+    before = _shuffle_files(spark)
+    assert listing.suggested(listed, partners).count() == 500
+    shuffled = sum(size for name, size in _shuffle_files(spark).items() if name not in before)
+    assert shuffled < 10_000_000
+
+
 def test_suggestions(spark, contents, lists, partners):
     table = spark.createDataFrame([(t, o) for t, rows in partners.items() for o, _, _ in rows], "track_id string, other_id string")
     expected = set()

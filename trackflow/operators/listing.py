@@ -111,11 +111,26 @@ def _best_partners(blocks: int, k: int) -> Callable[[pa.Table], pa.Table]:
 
 def suggested(contents: DataFrame, partners: DataFrame, k: int = 10) -> DataFrame:
     """``(playlist_id, rank, track_id, votes)``: the ``k`` tracks that most tracks of a playlist have as
-    partner (track_id, other_id) and that it doesn't list yet."""
-    votes = (contents.join(partners.select("track_id", "other_id"), "track_id").groupBy("playlist_id", F.col("other_id").alias("track_id"))
-             .agg(F.count("*").alias("votes")))
-    new = votes.join(contents, ["playlist_id", "track_id"], "left_anti")
-    return _top(new, "playlist_id", k, F.desc("votes"), F.col("track_id")).select("playlist_id", "rank", "track_id", "votes")
+    partner (track_id, other_id) and that it doesn't list yet.
+
+    There are many more votes than tracks on playlists, so votes are shuffled as two numbers, once and
+    together with the tracks listed already. Tracks are numbered in the order of their ids.
+    """
+    def numbered(column: str) -> DataFrame:
+        ids = stored(ranked(contents.select(column).distinct(), column), column)
+        return ids.select(column, F.col("rank").cast("int").alias("number"))
+
+    tracks, playlists = numbered("track_id"), numbered("playlist_id")
+    listed = stored(contents.join(tracks, "track_id").withColumnRenamed("number", "track").join(playlists, "playlist_id")
+                    .select(F.col("number").alias("playlist"), "track"), "listed")
+    choices = (partners.select("track_id", "other_id").join(tracks.toDF("track_id", "track"), "track_id")
+               .join(tracks.toDF("other_id", "other"), "other_id").groupBy("track").agg(F.collect_list("other").alias("others")))
+    votes = listed.join(choices, "track").select("playlist", F.explode("others").alias("track"), F.lit(False).alias("has"))
+    new = (votes.union(listed.select("playlist", "track", F.lit(True))).groupBy("playlist", "track")
+           .agg(F.count("*").alias("votes"), F.bool_or("has").alias("has")).where("not has"))
+    best = _top(new, "playlist", k, F.desc("votes"), F.col("track"))
+    return (best.join(tracks.toDF("track_id", "track"), "track").join(playlists.toDF("playlist_id", "playlist"), "playlist")
+            .select("playlist_id", "rank", "track_id", "votes"))
 
 
 def genre_mix(contents: DataFrame, genres: DataFrame) -> DataFrame:
