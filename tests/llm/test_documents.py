@@ -153,6 +153,32 @@ def test_only_texts_of_one_bucket_are_compared(spark):
     assert {(r.key, r.component) for r in found.collect()} >= {(1000 * b + i, 1000 * b + i - i % 2) for b in (1, 2) for i in (0, 1)}
 
 
+def test_texts_with_a_common_passage_are_not_compared(spark):
+    passage = text(1000, 12)
+    lines = [f"{passage} {text(i, 20)}" for i in range(60)]
+    made = lines + [line[:-20] + "#" + line[-19:] for line in lines]
+    rows = spark.createDataFrame([(1, i, line) for i, line in enumerate(made)], "bucket long, key long, text string")
+    compared = spark.sparkContext.accumulator(0)
+
+    def alike(a, b):
+        compared.add(1)
+        return line_dedup.similar_lines(a, b)
+
+    found = similar_groups(rows.select("bucket", "key"), rows.select("key", "text"), alike, line_dedup.line_shingles, 0.8)
+    assert {r.key: r.component for r in found.collect()} == {i: i % 60 for i in range(120)}
+    assert compared.value < 100
+
+
+def test_components_of_a_chain_and_a_star(spark):
+    chain = random.Random(3).sample(range(100, 140), 40)
+    links = spark.createDataFrame([*zip(chain, chain[1:]), *((7, i) for i in range(200, 220)), (5, 5)], "a long, b long")
+    found = groups.components(links)
+    assert {r.key: r.component for r in found.collect()} == {i: 100 if i < 200 else 7 for i in [*chain, *range(200, 220)]} | {7: 7}
+    joined = groups._joined(found, spark.createDataFrame([(120, 8), (210, 3), (1, 2)], "a long, b long"))
+    assert {r.key: r.component for r in joined.collect()} == {
+        **{i: 8 for i in [8, *chain]}, **{i: 3 for i in [3, 7, *range(200, 220)]}, 1: 1, 2: 1}
+
+
 def test_long_lines_of_crowded_buckets_take_no_more_buckets(spark):
     lines = [text(i, 400) for i in range(100)]
     changed = [line[:1000] + "#" + line[1001:] for line in lines]

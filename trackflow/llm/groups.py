@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.llm.corpus import possibly_in, stored
@@ -25,6 +25,8 @@ FEW = 64
 #: they are to share any one of the new buckets.
 MISSED, SHARED = 1e-3, 0.26
 HASHED_AT_ONCE = 1 << 20
+#: 64-bit words of a text's outline. It tells unlike texts of up to about a thousand parts apart.
+OUTLINE_WORDS = 8
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -34,16 +36,27 @@ def components(links: DataFrame) -> DataFrame:
     hashes, so neighbours are in random order and the links shrink by a constant factor a round.
     """
     links = stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    merged = links.select(F.explode(F.array("a", "b")).alias("key")).distinct().withColumn("component", F.col("key"))
+    merges = [links.select(F.col("a").alias("from"), F.col("a").alias("into")).limit(0)]
     while not links.isEmpty():
         ends = links.select("a", "b").union(links.select("b", "a"))
-        into = stored(ends.groupBy("a").agg(F.least("a", F.min("b")).alias("into")).withColumnRenamed("a", "from"), "merges")
-        first, second = into.toDF("a", "into_a"), into.toDF("b", "into_b")
+        merges.append(stored(ends.groupBy("a").agg(F.least("a", F.min("b")).alias("into")).withColumnRenamed("a", "from"), "merges"))
+        first, second = merges[-1].toDF("a", "into_a"), merges[-1].toDF("b", "into_b")
         links = stored(links.join(first, "a").join(second, "b").where("into_a != into_b")
                        .select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")).distinct(), "links")
-        merged = stored(merged.join(into, F.col("component") == F.col("from"), "left")
-                        .select("key", F.coalesce("into", "component").alias("component")), "components")
-    return merged
+    # Followed from the last round, which has the fewest keys, back to the first, which has all.
+    merged = merges.pop()
+    while len(merges) > 1:
+        merged = merges.pop().join(merged.toDF("into", "last"), "into", "left").select("from", F.coalesce("last", "into").alias("into"))
+    return stored(merged.toDF("key", "component"), "components")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (key, component) after new links between keys, which may be in none so far."""
+    first, second = groups.toDF("a", "of_a"), groups.toDF("b", "of_b")
+    merges = components(links.join(first, "a", "left").join(second, "b", "left")
+                        .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    before = groups.join(merges.toDF("component", "into"), "component", "left").select("key", F.coalesce("into", "component").alias("component"))
+    return stored(before.union(merges.join(groups.select("key"), "key", "left_anti")), "groups")
 
 
 def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, str], bool],
@@ -60,21 +73,23 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
     crowded buckets that the first round leaves are therefore dealt anew by MinHash values of their
     ``parts``, into equally many buckets however many crowded ones held a key: ``alike`` must imply that
     the different parts of two texts have a Jaccard similarity of ``least`` or more. Texts that never
-    shared a bucket before aren't compared.
+    shared a bucket before aren't compared, nor are those whose outlines show that they are less similar.
     """
     shared = _shared(buckets)
     keys = shared.select("key").distinct()
     texts = stored(items.where(possibly_in(keys)("key")).join(keys, "key").dropDuplicates(["key"]).select("key", "text"), "texts")
+    outlines = stored(_outlined(texts, parts), "outlines")
     left, right, compare = texts.toDF("a", "text_a"), texts.toDF("b", "text_b"), _comparing(alike)
     members = _weighted(shared).withColumns({"component": F.col("key"), "few": F.lit(False)})
-    links, groups = None, members.select("key", "component").limit(0)
+    groups = members.select("key", "component").limit(0)
     centres, dealt = CENTRES, False
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
         chosen = stored(members.withColumn("place", place)
                         .where(F.col("place") <= F.when(F.col("few"), FEW).otherwise(centres))
                         .select("bucket", F.col("key").alias("centre"), F.col("component").alias("of")), "centres")
-        pairs = (members.join(chosen, "bucket").where("component != of")
+        drawn, centre = members.join(outlines, "key"), chosen.join(outlines.toDF("centre", "centre_outline"), "centre")
+        pairs = (drawn.join(centre, "bucket").where("component != of").where(_possibly_alike("outline", "centre_outline", least))
                  .select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b")).distinct())
         if dealt:
             pairs = (pairs.join(together.toDF("a", "of_a"), "a").join(together.toDF("b", "of_b"), "b")
@@ -82,8 +97,7 @@ def similar_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[str, s
         found = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
                        .mapInArrow(compare, "a long, b long"), "found")
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = components(links)
+            groups = _joined(groups, found)
         rest = members.join(chosen.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti")
         members = _mixed(rest, groups)
         if dealt:
@@ -157,6 +171,36 @@ def _by_parts(texts: DataFrame, parts: Callable[[str], np.ndarray], least: float
     return texts.select("key", "text").mapInArrow(deal, "bucket long, key long")
 
 
+def _outlined(texts: DataFrame, parts: Callable[[str], np.ndarray]) -> DataFrame:
+    """``(key, outline)``: how many parts each text has, and a bit for each of many sets of possible parts,
+    which says whether the text has an odd number of them."""
+    bits = OUTLINE_WORDS * 64
+    words = [f"odd_{i}" for i in range(OUTLINE_WORDS)]
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd, sizes = np.zeros((len(batch), bits), np.uint8), np.zeros(len(batch), np.int64)
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                own = parts(text)
+                places = (own * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(bits)
+                odd[row], sizes[row] = np.bincount(places.astype(np.int64), minlength=bits) & 1, len(own)
+            packed = np.packbits(odd, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), *map(pa.array, packed.T.copy())], names=["key", "size", *words])
+
+    fields = "".join(f", {word} long" for word in words)
+    return texts.select("key", "text").mapInArrow(outline, f"key long, size long{fields}").select("key", F.struct("size", *words).alias("outline"))
+
+
+def _possibly_alike(a: str, b: str, least: float) -> Column:
+    """False only for outlines of texts whose parts have a Jaccard similarity below ``least``.
+
+    Where the bits of two texts differ, at least one part is in one text only, and similar texts have
+    few such parts for their size.
+    """
+    differing = sum(F.bit_count(F.col(f"{a}.odd_{i}").bitwiseXOR(F.col(f"{b}.odd_{i}"))) for i in range(OUTLINE_WORDS))
+    return differing <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * ((1 - least) / (1 + least)) + 1e-6
+
+
 def _comparing(alike: Callable[[str, str], bool]):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
