@@ -307,6 +307,19 @@ def test_language_model(rows, empty):
     assert language_model.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_only_the_rarest_words_are_left_to_a_join(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "OWN_CODES", 1)
+    monkeypatch.setattr(language_model, "COUNTED_WORDS", 3)
+    docs = spark.createDataFrame([(1, "a a a a b b b c c d e"), (2, "A b c d new")], "doc_id long, text string")
+    _, vocabulary = language_model.count_words(docs.where("doc_id = 1"))
+    assert vocabulary.own == {b"a": 0} and vocabulary.counted == {b"b": 3, b"c": 2}
+    coded = {r.doc_id: r for r in language_model.encoded(docs, vocabulary).collect()}
+    assert [bytes(w) for w in coded[2].rare] == [b"d", b"new"] and coded[2].counted == 2
+    got = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") == 2).collect()}
+    assert (got[2].n_tokens, got[2].n_known, got[1].n_known) == (6, 5, 12)
+    assert got[2].base_score == pytest.approx(sum(math.log10((n + 0.5) / (12 + 0.5 * 7)) for n in (4, 3, 2, 1, 0, 1)))
+
+
 def test_forward_recursion_is_exact():
     k = language_model.STATES
     chance = np.random.default_rng(0)

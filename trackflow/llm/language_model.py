@@ -28,6 +28,8 @@ ENDING_CODES = 2048
 ENDING_BYTES = 3
 END = OWN_CODES + ENDING_CODES
 N_CODES = END + 1
+#: Each task knows the counts of at most this many words without a code of their own.
+COUNTED_WORDS = 1 << 17
 #: Training sees texts in stretches of this many words, each started anew.
 STRETCH = 256
 #: Stretches whose recursions run side by side; a worker holds several arrays of all their words and states.
@@ -54,6 +56,7 @@ class Vocabulary:
     own: dict[bytes, int]
     own_counts: np.ndarray
     code_shares: np.ndarray
+    counted: dict[bytes, int]
 
     def log_share(self, count: np.ndarray) -> np.ndarray:
         """log10 of a word's smoothed share of the training words, given its count there."""
@@ -62,7 +65,8 @@ class Vocabulary:
 
 def count_words(training: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """All training words with their counts as a written table (word, n), and the figures that
-    scoring needs of them. Only the most frequent words and one sum per code reach the driver."""
+    scoring needs of them. Only the most frequent words, one sum per code and one for each count reach
+    the driver."""
     counts = stored(training.select(F.explode(words_of(text_or_empty())).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "words")
     ends = training.count()
     sums = counts.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
@@ -81,35 +85,51 @@ def count_words(training: DataFrame) -> tuple[DataFrame, Vocabulary]:
         shares[i] = share
         shares[OWN_CODES + zlib.crc32(r["word"].encode()[-ENDING_BYTES:]) % ENDING_CODES] -= share
     shares[END] = (ends + 0.5) * scale
-    return counts, Vocabulary(total, distinct, ends, own, np.array([r["n"] for r in top], dtype=float), shares)
+    least, words = None, 0
+    for r in sorted(counts.groupBy("n").agg(F.count("*").alias("words")).collect(), reverse=True):
+        words += r["words"]
+        if words > COUNTED_WORDS:
+            break
+        least = r["n"]
+    frequent = counts.where(F.col("n") >= least).collect() if least else []
+    counted = {w: r["n"] for r in frequent if (w := r["word"].encode()) not in own}
+    return counts, Vocabulary(total, distinct, ends, own, np.array([r["n"] for r in top], dtype=float), shares, counted)
 
 
 def encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add to each document ``codes`` (16-bit numbers, the end included) and ``rare``, the words
-    without a code of their own. The text itself is left out."""
-    own = vocabulary.own
+    """Add to each document ``codes`` (16-bit numbers, the end included), ``counted`` and ``counted_gain``,
+    the number of words without a code of their own whose counts are at hand and what these add to the
+    score, and ``rare``, all other words. The text itself is left out."""
+    place_of = {w: i for i, w in enumerate([*vocabulary.own, *vocabulary.counted])}
+    code_of = np.array([*vocabulary.own.values(), *(OWN_CODES + zlib.crc32(w[-ENDING_BYTES:]) % ENDING_CODES for w in vocabulary.counted), END], "<i2")
+    gain_of = np.concatenate([np.zeros(len(vocabulary.own)), np.log10(np.array([*vocabulary.counted.values()], float) * 2 + 1), [0]])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         endings: dict[bytes, int] = {}
         for batch in batches:
-            codes, rare = [], []
+            codes, counted, gains, rare = [], [], [], []
             for text in batch.column("text").to_pylist():
                 words = text.encode("utf-8", "replace").translate(LOWER).split()
-                known = [own.get(w, -1) for w in words]
-                others = [w for w, c in zip(words, known) if c < 0]
+                places = [place_of.get(w, -1) for w in words]
+                others = [w for w, place in zip(words, places) if place < 0]
                 for w in others:
                     if w[-ENDING_BYTES:] not in endings:
                         endings[w[-ENDING_BYTES:]] = OWN_CODES + zlib.crc32(w[-ENDING_BYTES:]) % ENDING_CODES
-                row = np.array([*known, END], dtype="<i2")
-                row[row < 0] = [endings[w[-ENDING_BYTES:]] for w in others]
+                places = np.array([*places, -1])
+                row = code_of[places]
+                row[:-1][places[:-1] < 0] = [endings[w[-ENDING_BYTES:]] for w in others]
                 codes.append(row.tobytes())
+                counted.append(np.count_nonzero(places >= n_own))
+                gains.append(gain_of[places].sum())
                 rare.append(others)
             rest = [batch.column(n) for n in kept]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(codes, "binary"), pa.array(rare, pa.list_(pa.binary()))], names=[*kept, "codes", "rare"])
+            yield pa.RecordBatch.from_arrays([*rest, pa.array(codes, "binary"), pa.array(counted, "int64"), pa.array(gains, "double"),
+                                                    pa.array(rare, pa.list_(pa.binary()))], names=[*kept, "codes", "counted", "counted_gain", "rare"])
 
+    n_own = len(vocabulary.own)
     kept = [c for c in documents.columns if c != "text"]
     fields = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in kept)
-    return documents.select(*kept, text_or_empty().alias("text")).mapInArrow(encode, f"{fields}codes binary, rare array<binary>")
+    return documents.select(*kept, text_or_empty().alias("text")).mapInArrow(encode, f"{fields}codes binary, counted long, counted_gain double, rare array<binary>")
 
 
 @dataclass(frozen=True)
@@ -217,10 +237,10 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     counts, vocabulary = count_words(texts.where("not held_out"))
     coded = stored(encoded(texts.withColumn("row", F.monotonically_increasing_id()), vocabulary), "codes")
     model = train(coded.where("not held_out").select("codes"), vocabulary)
-    # Frequent words are counted in the tasks; the rare ones meet their counts in a join without hot keys.
+    # Frequent words are looked up in the tasks; the rare ones meet their counts in a join without hot keys.
     rare = (coded.select("row", F.explode("rare").alias("data")).select("row", F.decode("data", "utf-8").alias("word"))
             .join(counts, "word").groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") * 2 + 1)).alias("gain")))
-    likely = coded.select("row", "doc_id", "held_out", F.size("rare").alias("n_rare"), "codes").mapInArrow(
+    likely = coded.select("row", "doc_id", "held_out", "counted", "counted_gain", "codes").mapInArrow(
         _scoring(model, vocabulary), f"row long, doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, "
         "n_tokens long, n_common long, base double, lift double")
     base = F.col("base") + F.coalesce("gain", F.lit(0.0))
@@ -243,11 +263,11 @@ def _scoring(model: HiddenMarkovModel, vocabulary: Vocabulary):
             if not rows:
                 continue
             tokens = np.array([len(r) for r in rows])
-            common = tokens - batch.column("n_rare").to_numpy() - (not ends_known)
+            common = [np.count_nonzero(r < OWN_CODES) for r in rows] + batch.column("counted").to_numpy() + ends_known
             lift = model.log_likelihoods(rows) / np.log(10) - [share_of[r].sum() for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "doc_id", "held_out")), pa.array(tokens, "int64"), pa.array(common, "int64"),
-                 pa.array([base_of[r].sum() for r in rows]), pa.array(lift)],
+                 pa.array([base_of[r].sum() for r in rows] + batch.column("counted_gain").to_numpy()), pa.array(lift)],
                 names=["row", "doc_id", "held_out", "n_tokens", "n_common", "base", "lift"])
 
     return score
