@@ -2,8 +2,10 @@ import math
 
 import pytest
 from pyspark.errors import AnalysisException, ArithmeticException
+from pyspark.sql import functions as F
 
 from trackflow.sources import files
+from trackflow.sources import tables as T
 from trackflow.sources.workspace import new_run_dir
 
 # Made-up titles with every character class a CSV or JSON writer can trip over.
@@ -74,3 +76,15 @@ def test_sinks_never_replace_existing_data_unless_asked(spark):
             write(df, f"{path}/{'jl' if write is files.write_json_lines else 'csv'}")
     files.write_json_lines(spark.createDataFrame([("b", "y")], "id string, title string"), f"{path}/jl", replace=True)
     assert [r.id for r in files.read_json_lines(spark, f"{path}/jl", "id string, title string").collect()] == ["b"]
+
+
+def test_a_table_of_one_row_group_is_dealt_although_it_has_many_splits(spark, small, tmp_path):
+    path = tmp_path / "playlist_pages.parquet"
+    T.playlist_pages(spark, small).coalesce(1).write.parquet(str(path))
+    size = max(f.stat().st_size for f in path.iterdir())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size // 10))
+    try:
+        held = [r["count"] for r in T.playlist_pages(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(held) == T.playlist_pages(spark, small).count() and max(held) < sum(held) / 2

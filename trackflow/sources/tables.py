@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "playlists": "playlist_id string, playlist_name string, list_rank bigint, owner_name string, "
@@ -29,12 +30,22 @@ SMALL_SCAN = 8
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a small scan, of fewer than ``SMALL_SCAN`` splits, to that many tasks.
+    """Deal the rows of a scan to more tasks where few of its splits hold most of them.
 
-    JSON parsing then uses several cores on tables of one row group. Larger scans are never
-    shuffled. Filters and column pruning still reach the scan.
+    Only one task reads a row group, so a table of a few large ones leaves most splits empty, and all its
+    JSON would be parsed in as many tasks. A scan of fewer than ``SMALL_SCAN`` splits is always dealt, a
+    larger one only if its fullest split holds clearly more than its share. Filters and column pruning
+    still reach the scan.
     """
-    return df.repartition(SMALL_SCAN) if df.rdd.getNumPartitions() < SMALL_SCAN else df
+    splits = df.rdd.getNumPartitions()
+    if splits < SMALL_SCAN:
+        return df.repartition(SMALL_SCAN)
+    # Counting reads no column. Rows are dealt by their short columns, which needs no sort of whole rows.
+    held = df.groupBy(F.spark_partition_id().alias("split")).count().agg(F.max("count").alias("most"), F.sum("count").alias("rows")).first()
+    tasks = min(splits, df.sparkSession.sparkContext.defaultParallelism)
+    if held.rows is None or held.most * tasks <= 1.25 * held.rows:
+        return df
+    return df.repartition(splits, *[c for c in df.columns if c != "body"])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
