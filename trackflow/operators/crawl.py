@@ -160,25 +160,37 @@ def title_changes(writes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
                      F.col("title").alias("new_title")))
 
 
-def current_contents(pages: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Items of the latest valid fetch of every (playlist_id, page) of listed playlists.
+def newest_fetches(fetches: DataFrame) -> DataFrame:
+    """The newest of the :func:`page_fetches` of every (playlist_id, page), by a partial aggregation."""
+    return (fetches.groupBy("playlist_id", "page")
+                   .agg(F.max_by(F.struct("fetched_at", "items"), F.col("fetched_at")).alias("w"))
+                   .select("playlist_id", "page", "w.fetched_at", "w.items"))
+
 
-    Each page row is first reduced to a compact (track_id, title) array, then ``max_by`` over
-    fetched_at picks the latest copy per page with a partial aggregation.
+def page_fetches(pages: DataFrame, playlists: DataFrame) -> DataFrame:
+    """Fetches of listed playlists' pages, each with its items as one compact array.
+
+    ``fetched_at`` is null where the body is no JSON object, so that such a fetch is never the newest.
     """
-    vp = listed(parsed_pages(pages), playlists)
     compact = F.transform(F.col("doc.items"), lambda x: F.struct(x["track"]["id"].alias("track_id"),
                                                                   x["track"]["name"].alias("title"),
                                                                   x["track"].isNull().alias("no_track")))
-    latest = (vp.select("playlist_id", "page", "fetched_at", "valid", compact.alias("items"))
-                .groupBy("playlist_id", "page")
-                .agg(F.max_by(F.struct("fetched_at", "items"), F.when(F.col("valid"), F.col("fetched_at"))).alias("w")))
-    return (latest.select("playlist_id", "page", F.col("w.fetched_at").alias("fetched_at"),
-                          F.posexplode_outer("w.items").alias("item_pos", "it"))
-                  .where(F.col("item_pos").isNotNull() & ~F.col("it.no_track") & F.col("it.track_id").isNotNull())
-                  .select("playlist_id", "page", F.col("item_pos").cast("int").alias("item_pos"),
-                          F.col("it.track_id").alias("track_id"), F.col("it.title").alias("title"),
-                          "fetched_at"))
+    return listed(parsed_pages(pages), playlists).select(
+        "playlist_id", "page", F.when(F.col("valid"), F.col("fetched_at")).alias("fetched_at"), compact.alias("items"))
+
+
+def fetched_items(fetches: DataFrame) -> DataFrame:
+    """The tracks of :func:`page_fetches`, one row each."""
+    return (fetches.select("playlist_id", "page", "fetched_at", F.posexplode_outer("items").alias("item_pos", "it"))
+                   .where(F.col("item_pos").isNotNull() & ~F.col("it.no_track") & F.col("it.track_id").isNotNull())
+                   .select("playlist_id", "page", F.col("item_pos").cast("int").alias("item_pos"),
+                           F.col("it.track_id").alias("track_id"), F.col("it.title").alias("title"),
+                           "fetched_at"))
+
+
+def current_contents(pages: DataFrame, playlists: DataFrame) -> DataFrame:
+    """Items of the latest valid fetch of every (playlist_id, page) of listed playlists."""
+    return fetched_items(newest_fetches(page_fetches(pages, playlists)))
 
 
 def chart_history(pages: DataFrame, playlists: DataFrame) -> DataFrame:
