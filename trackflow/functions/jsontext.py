@@ -30,7 +30,9 @@ def _wrapped(text: Column) -> Column:
 def parse_object(text: Column, schema: str) -> Column:
     """Parse JSON text whose root must be an object; null when it is not valid JSON or not an object."""
     parsed = F.from_json(_wrapped(text), f"array<{schema}>", STRICT)
-    return F.when(F.size(parsed) == 2, F.try_element_at(parsed, F.lit(1)))
+    # Testing and returning the parsed value by name would parse the text twice.
+    whole = F.filter(F.array(parsed), lambda values: F.size(values) == 2)
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def root_problem(text: Column) -> Column:
