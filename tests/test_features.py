@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trackflow.operators import features
 from trackflow.plans import feature_reports
+from trackflow.sources import tables as T
 
 from tests import replay
 
@@ -77,3 +78,9 @@ def test_payload_fields_are_listed_with_their_types(spark):
     first = {("a", "number", 3), ("b", "string", 2), ("c", "null", 2), ("d", "array", 2), ("e", "object", 2), ("f", "boolean", 2),
              ("g", "string", 1), ("h", "number", 1), ("A", "number", 1), ("new", "string", 1), ("z", "string", 1)}
     assert got == {("20260201", *f, 4) for f in first} | {("20260202", "a", "array", 1, 1)}
+
+
+def test_rejected_documents_are_not_parsed_in_the_scan(spark, small):
+    rejected = features.rejected_documents(T.feature_docs(spark, small))
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and "from_json" not in plan[plan.index("Repartition"):]

@@ -22,8 +22,12 @@ SNAPSHOT_SCHEMA = "track_id string, has_features boolean, payload string, ds str
 
 
 def rejected_documents(docs: DataFrame) -> DataFrame:
-    """Documents whose body is not a JSON object, with reason 'not_json' or 'not_object'."""
-    return (docs.select("path", "ds", "run_id", root_problem(F.col("body")).alias("reason"))
+    """Documents whose body is not a JSON object, with reason 'not_json' or 'not_object'.
+
+    Spark would move a filter on the reason into the scan, and parse there in as few tasks as the table
+    has row groups. It leaves a filter on exploded values where it is.
+    """
+    return (docs.select("path", "ds", "run_id", F.explode_outer(F.array(root_problem(F.col("body")))).alias("reason"))
                 .where(F.col("reason").isNotNull()))
 
 
