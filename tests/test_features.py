@@ -84,3 +84,11 @@ def test_rejected_documents_are_not_parsed_in_the_scan(spark, small):
     rejected = features.rejected_documents(T.feature_docs(spark, small))
     plan = rejected._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json" in plan and "from_json" not in plan[plan.index("Repartition"):]
+
+
+def test_a_payload_is_parsed_once_for_all_its_fields(spark):
+    entries = spark.createDataFrame([("20260202", "a", '{"energy": 0.5, "tempo": 90}')], "ds string, track_id string, payload string")
+    flat = features.flatten_payloads(entries)
+    assert [(r.id, r.energy, r.tempo, r.key) for r in flat.collect()] == [("a", 0.5, 90.0, None)]
+    flat = flat.where("id is not null and energy is not null and tempo is not null")
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

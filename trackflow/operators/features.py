@@ -87,14 +87,17 @@ def flatten_payloads(entries: DataFrame, carry: tuple[str, ...] = ("ds",)) -> Da
     ``id`` is the payload's own ``id`` member whenever it has one, even a null one, else the key.
     Integers widen to double where the field is a double; link and unknown fields are dropped.
     """
-    p = entries.where(F.col("payload").isNotNull())
-    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    keep = [c for c in carry if c in p.columns]
+    keep = [c for c in carry if c in entries.columns]
+    # Spark parses a payload once for every field taken from the parsing expression, and once more for every
+    # later filter on a field. It does neither with an exploded value.
+    p = entries.where(F.col("payload").isNotNull()).select(
+        *keep, "track_id", F.explode_outer(F.array(F.struct(
+            has_member(F.col("payload"), "id").alias("has_id"), F.from_json("payload", PAYLOAD_SCHEMA).alias("fields")))).alias("parsed"))
     return p.select(
         *keep,
         F.col("track_id").alias("entry_key"),
-        F.when(has_member(F.col("payload"), "id"), parsed["id"]).otherwise(F.col("track_id")).alias("id"),
-        *[parsed[n].alias(n) for n in FEATURES],
+        F.when(F.col("parsed.has_id"), F.col("parsed.fields.id")).otherwise(F.col("track_id")).alias("id"),
+        *[F.col(f"parsed.fields.{n}").alias(n) for n in FEATURES],
     )
 
 
